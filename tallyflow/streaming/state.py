@@ -1,0 +1,53 @@
+"""Custom per-key state for streams where a window function would be needed.
+
+Window functions are not allowed on streaming DataFrames, so the value
+server's reply rule (emit a value when it sets or ties the running min or
+max of its connection) keeps each key's extremes in Spark's state store with
+``applyInPandasWithState``. Within a micro-batch a key's rows are sorted by
+their position and scanned with NumPy's running minimum and maximum.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE = T.StructType([T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())])
+
+
+def record_values_stream(values: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """(key, order, value, is_min, is_max) for each record value, in append mode."""
+    out = T.StructType([values.schema[key], values.schema[order],
+                        T.StructField(value, T.FloatType()),
+                        T.StructField("is_min", T.BooleanType()),
+                        T.StructField("is_max", T.BooleanType())])
+
+    def step(group_key: tuple, batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        lo, hi = state.get if state.exists else (None, None)
+        lo = np.inf if lo is None or pd.isna(lo) else lo
+        hi = -np.inf if hi is None or pd.isna(hi) else hi
+        vals = rows[value].to_numpy(dtype=np.float64)
+        prev_lo = np.minimum.accumulate(np.concatenate([[lo], vals]))
+        prev_hi = np.maximum.accumulate(np.concatenate([[hi], vals]))
+        is_min = vals <= prev_lo[:-1]
+        is_max = vals >= prev_hi[:-1]
+        if len(vals):
+            state.update((float(prev_lo[-1]), float(prev_hi[-1])))
+        keep = is_min | is_max
+        yield pd.DataFrame({
+            key: rows[key].to_numpy()[keep],
+            order: rows[order].to_numpy()[keep],
+            value: (vals[keep] + 0.0).astype(np.float32),
+            "is_min": is_min[keep],
+            "is_max": is_max[keep],
+        })
+
+    return values.groupBy(key).applyInPandasWithState(
+        step, out, STATE, "append", GroupStateTimeout.NoTimeout)
