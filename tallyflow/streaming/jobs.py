@@ -153,7 +153,7 @@ def late_interval_counters(spark: SparkSession, data_dir: str, run_dir: str | No
                .withWatermark("timestamp", delay)
                .dropDuplicatesWithinWatermark(list(w.LOG_IDENTITY)))
     lines = w.decode_log(records, deduplicate=False)
-    words = w.folded_words(lines, keep=["ts"]).withWatermark("ts", delay)
+    words = w.folded_words(lines, keep=["ts"])
     run_available(_interval_counters(words, interval), f"{run}/checkpoint", "append",
                   _changelog_sink(f"{run}/emitted"))
     return sinks.all_rows(spark, f"{run}/emitted", INTERVAL_COUNTERS)
