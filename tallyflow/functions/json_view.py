@@ -15,7 +15,8 @@ blanks (text after it is ignored):
   each with the key, the value's JSON type, its number (as a double, and as a
   64-bit integer when it is whole and fits), its text (strings, and
   true/false for booleans), the code-point spans of the key and the value,
-  and for an array value its elements' types, numbers and spans.
+  and for an array value its elements' types and numbers (and, with
+  ``spans=True``, each element's span).
 
 ``json_canonical(text)`` renders a document for structural comparison: keys
 sorted, the first of repeated keys kept, numbers replaced by ``#`` in the
@@ -34,12 +35,6 @@ from pyspark.sql import types as T
 
 from tallyflow.functions.common import col_of
 
-ITEM_TYPE = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("num", T.DoubleType()),
-    T.StructField("start", T.IntegerType()),
-    T.StructField("end", T.IntegerType()),
-])
 ENTRY_TYPE = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("key_start", T.IntegerType()),
@@ -50,7 +45,10 @@ ENTRY_TYPE = T.StructType([
     T.StructField("str", T.StringType()),
     T.StructField("start", T.IntegerType()),
     T.StructField("end", T.IntegerType()),
-    T.StructField("items", T.ArrayType(ITEM_TYPE)),
+    T.StructField("item_types", T.ArrayType(T.StringType())),
+    T.StructField("item_nums", T.ArrayType(T.DoubleType())),
+    T.StructField("item_starts", T.ArrayType(T.IntegerType())),
+    T.StructField("item_ends", T.ArrayType(T.IntegerType())),
 ])
 VIEW_TYPE = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -139,33 +137,50 @@ def _value(s: str, i: int):
         raise _Invalid() from exc
 
 
-def _array_items(s: str, i: int):
-    """Elements of the array starting at s[i] == '[' with their spans."""
-    items = []
+_TYPE_NAMES = {type(None): "null", bool: "boolean", int: "number", float: "number",
+               decimal.Decimal: "number", str: "string", _Object: "object", list: "array"}
+_FLOAT_DECODER = json.JSONDecoder(parse_constant=_reject_constant, object_pairs_hook=_Object)
+
+
+def _array_spans(s: str, i: int):
+    """Start and end offsets of the elements of the array at s[i] == '['."""
+    starts, ends = [], []
     j = _skip(s, i + 1)
     if s[j:j + 1] == "]":
-        return items, j + 1
+        return starts, ends, j + 1
     while True:
-        v, end = _value(s, j)
-        t = _json_type(v)
-        items.append({"type": t, "num": _as_double(v) if t == "number" else None,
-                      "start": j, "end": end})
+        _, end = _value(s, j)
+        starts.append(j)
+        ends.append(end)
         j = _skip(s, end)
         c = s[j:j + 1]
         if c == ",":
             j = _skip(s, j + 1)
         elif c == "]":
-            return items, j + 1
+            return starts, ends, j + 1
         else:
             raise _Invalid()
 
 
-def _entry(key, key_start, key_end, s, j):
+def _array_entry(s: str, j: int, spans: bool) -> tuple[dict, int]:
+    try:
+        values, end = _FLOAT_DECODER.scan_once(s, j)
+    except (StopIteration, ValueError, RecursionError) as exc:
+        raise _Invalid() from exc
+    types = [_TYPE_NAMES[type(v)] for v in values]
+    nums = [_as_double(v) if t == "number" else None for v, t in zip(values, types)]
+    starts = ends = None
+    if spans:
+        starts, ends, _ = _array_spans(s, j)
+    return {"type": "array", "num": None, "whole": None, "str": None, "start": j, "end": end,
+            "item_types": types, "item_nums": nums, "item_starts": starts, "item_ends": ends}, end
+
+
+def _entry(key, key_start, key_end, s, j, spans):
     if s[j:j + 1] == "[":
-        items, end = _array_items(s, j)
-        return {"key": key, "key_start": key_start, "key_end": key_end, "type": "array",
-                "num": None, "whole": None, "str": None, "start": j, "end": end,
-                "items": items}, end
+        entry, end = _array_entry(s, j, spans)
+        entry.update(key=key, key_start=key_start, key_end=key_end)
+        return entry, end
     v, end = _value(s, j)
     t = _json_type(v)
     text = None
@@ -176,10 +191,11 @@ def _entry(key, key_start, key_end, s, j):
     return {"key": key, "key_start": key_start, "key_end": key_end, "type": t,
             "num": _as_double(v) if t == "number" else None,
             "whole": _as_long(v) if t == "number" else None,
-            "str": text, "start": j, "end": end, "items": None}, end
+            "str": text, "start": j, "end": end, "item_types": None, "item_nums": None,
+            "item_starts": None, "item_ends": None}, end
 
 
-def _object_entries(s: str, i: int):
+def _object_entries(s: str, i: int, spans: bool):
     entries = []
     j = _skip(s, i + 1)
     if s[j:j + 1] == "}":
@@ -194,7 +210,7 @@ def _object_entries(s: str, i: int):
         k = _skip(s, key_end)
         if s[k:k + 1] != ":":
             raise _Invalid()
-        entry, end = _entry(_clean_text(key), j, key_end, s, _skip(s, k + 1))
+        entry, end = _entry(_clean_text(key), j, key_end, s, _skip(s, k + 1), spans)
         entries.append(entry)
         j = _skip(s, end)
         c = s[j:j + 1]
@@ -206,14 +222,14 @@ def _object_entries(s: str, i: int):
             raise _Invalid()
 
 
-def view_of(text):
+def view_of(text, spans: bool = False):
     """The view of one document as a dict (see the module docstring)."""
     if text is None:
         return {"kind": None, "end": None, "entries": None}
     i = _skip(text, 0)
     try:
         if text[i:i + 1] == "{":
-            entries, end = _object_entries(text, i)
+            entries, end = _object_entries(text, i, spans)
             return {"kind": "object", "end": end, "entries": entries}
         v, end = _value(text, i)
         return {"kind": _json_type(v), "end": end, "entries": None}
@@ -226,8 +242,14 @@ def _view_udf(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([view_of(t) for t in text], columns=["kind", "end", "entries"])
 
 
-def json_view(c) -> Column:
-    return _view_udf(col_of(c))
+@F.pandas_udf(VIEW_TYPE)
+def _view_spans_udf(text: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([view_of(t, True) for t in text], columns=["kind", "end", "entries"])
+
+
+def json_view(c, spans: bool = False) -> Column:
+    """The positional view of each document; ``spans`` adds array element spans."""
+    return (_view_spans_udf if spans else _view_udf)(col_of(c))
 
 
 def _first_wins(pairs):

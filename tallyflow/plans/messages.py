@@ -27,9 +27,9 @@ def distinct_messages(spark: SparkSession, data_dir: str, *cols: str) -> DataFra
     return table.dropDuplicates(["msg_id"])
 
 
-def checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_messages(spark: SparkSession, data_dir: str, spans: bool = False) -> DataFrame:
     """One row per msg_id with ``error``, ``tamanho`` and ``vetor``."""
-    return msg.check_messages(distinct_messages(spark, data_dir))
+    return msg.check_messages(distinct_messages(spark, data_dir), spans=spans)
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def queue_depths(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_arrays(spark: SparkSession, data_dir: str, index: int = 2, value: float = 0) -> DataFrame:
     """Valid messages with ``value`` inserted into vetor before ``index``."""
     import json
-    checked = checked_messages(spark, data_dir).where(F.col("error").isNull())
+    checked = checked_messages(spark, data_dir, spans=True).where(F.col("error").isNull())
     body = msg.insert_into_vetor(F.col("_text"), F.col("_view"), index, json.dumps(value))
     return checked.select("msg_id", body.alias("body"))
 
@@ -108,9 +108,10 @@ def flatten_array(spark: SparkSession, data_dir: str) -> DataFrame:
     viewed = msg.with_view(distinct_messages(spark, data_dir, "msg_id", "body"))
     vetor = msg.member(F.col("_view"), "vetor")
     arrays = viewed.where((F.col("_view.kind") == "object") & (vetor["type"] == "array"))
+    items = F.arrays_zip(vetor["item_types"].alias("type"), vetor["item_nums"].alias("num"))
     return arrays.select(
-        "msg_id", F.size(vetor["items"]).alias("size"),
-        F.posexplode(vetor["items"]).alias("pos", "_it")).select(
+        "msg_id", F.size(vetor["item_types"]).alias("size"),
+        F.posexplode(items).alias("pos", "_it")).select(
         "msg_id", "size", "pos", F.col("_it.type").alias("item_type"),
         F.col("_it.num").alias("item"))
 
