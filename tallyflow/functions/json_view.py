@@ -247,9 +247,16 @@ def _view_spans_udf(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([view_of(t, True) for t in text], columns=["kind", "end", "entries"])
 
 
+# The helpers are deterministic, but marking them otherwise stops the optimizer
+# from copying the call into a pushed-down filter, which would parse every
+# document twice.
+_view_once = _view_udf.asNondeterministic()
+_view_spans_once = _view_spans_udf.asNondeterministic()
+
+
 def json_view(c, spans: bool = False) -> Column:
     """The positional view of each document; ``spans`` adds array element spans."""
-    return (_view_spans_udf if spans else _view_udf)(col_of(c))
+    return (_view_spans_once if spans else _view_once)(col_of(c))
 
 
 def _first_wins(pairs):
@@ -296,5 +303,8 @@ def _canonical_udf(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([canonical_of(t) for t in text], columns=["valid", "skeleton", "nums"])
 
 
+_canonical_once = _canonical_udf.asNondeterministic()
+
+
 def json_canonical(c) -> Column:
-    return _canonical_udf(col_of(c))
+    return _canonical_once(col_of(c))

@@ -91,7 +91,11 @@ def running_extremes(df: DataFrame, value: str, order: str, by: Sequence[str] =
                            F.max("_bmax").over(before).alias("_pmax"))
     inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    joined = rows.join(prefix, keys)
+    # Null-safe keys infer no extra not-null filter, so both sides read the
+    # same shuffled rows and Spark reuses that exchange instead of a rescan.
+    prefix = prefix.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)], "_pmin", "_pmax")
+    cond = [rows[k].eqNullSafe(prefix[f"_p{i}"]) for i, k in enumerate(keys)]
+    joined = rows.join(prefix, cond).drop(*[f"_p{i}" for i in range(len(keys))])
     lo, hi = out
     return (joined
             .withColumn(lo, positive_zero(F.least(F.min(v).over(inside), F.col("_pmin"))))

@@ -99,14 +99,15 @@ def patch_arrays(spark: SparkSession, data_dir: str, index: int = 2, value: floa
     """Valid messages with ``value`` inserted into vetor before ``index``."""
     import json
     checked = checked_messages(spark, data_dir, spans=True).where(F.col("error").isNull())
-    body = msg.insert_into_vetor(F.col("_text"), F.col("_view"), index, json.dumps(value))
+    body = msg.insert_into_vetor(F.col("_text"), F.col("_view"), F.col("_vetor"), index,
+                                json.dumps(value))
     return checked.select("msg_id", body.alias("body"))
 
 
 def flatten_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of each message's vetor array: position, type, number."""
     viewed = msg.with_view(distinct_messages(spark, data_dir, "msg_id", "body"))
-    vetor = msg.member(F.col("_view"), "vetor")
+    vetor = F.col("_vetor")
     arrays = viewed.where((F.col("_view.kind") == "object") & (vetor["type"] == "array"))
     items = F.arrays_zip(vetor["item_types"].alias("type"), vetor["item_nums"].alias("num"))
     return arrays.select(
