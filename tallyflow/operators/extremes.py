@@ -146,6 +146,45 @@ def settled_at(df: DataFrame, value: str, order: str, by: Sequence[str] = ()) ->
                     F.greatest("_lo.at", "_hi.at").alias("settled_at")))
 
 
+def generate_vector(spark, n: int, num_partitions: int | None = None) -> DataFrame:
+    """The V-shaped test vector ``sqrt((i - n div 2)^2)`` for 0 <= i < n, as
+    (idx, value); the square is rounded to float32 before the root, as the
+    original senders computed it."""
+    ids = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(n)
+    square = F.pow(F.col("id") - F.lit(n // 2), 2).cast("float")
+    return ids.select(F.col("id").alias("idx"), F.sqrt(square).cast("float").alias("value"))
+
+
+def shard_extremes_long(df: DataFrame, value: str, idx: str, shards: int,
+                        by: Sequence[str] = ()) -> DataFrame:
+    """Long-form vectors split among ``shards`` workers by ``idx mod shards``:
+    (*by, shard, n, min_value, max_value) per shard, plus the merged row with
+    a null shard, both from one aggregate over two grouping sets."""
+    v = nan_to_null(value)
+    rows = df.withColumn("shard", F.pmod(F.col(idx), F.lit(shards)).cast("int"))
+    by = list(by)
+    return (rows.groupingSets([[*by, "shard"], by], *by, "shard")
+            .agg(F.count(v).alias("n"), positive_zero(F.min(v)).alias("min_value"),
+                 positive_zero(F.max(v)).alias("max_value")))
+
+
+def report_line(lo, hi) -> Column:
+    """``Menor <min>\tMaior <max>`` with six decimals; null without a minimum."""
+    lo, hi = col_of(lo), col_of(hi)
+    return F.when(lo.isNotNull(), F.format_string("Menor %f\tMaior %f", lo, hi))
+
+
+def vector_extremes(df: DataFrame, vector: str, by: Sequence[str] = (),
+                    seed: float | None = None) -> DataFrame:
+    """Extremes over all elements of the vectors of each group; usable on a
+    stream, where the state outlives each message."""
+    kept = F.filter(vector, lambda x: x.isNotNull() & ~F.isnan(x))
+    per_row = df.select(*by, F.array_min(kept).alias("_lo"), F.array_max(kept).alias("_hi"))
+    return per_row.groupBy(*by).agg(
+        positive_zero(_seeded(F.min("_lo"), seed, F.least)).alias("min_value"),
+        positive_zero(_seeded(F.max("_hi"), seed, F.greatest)).alias("max_value"))
+
+
 def verify_extremes(actual: DataFrame, expected: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join from ``expected``: (*on, min_ok, max_ok); a missing or null answer fails."""
     a = actual.select(*on, F.col("min_value").alias("_a_min"), F.col("max_value").alias("_a_max"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.common import positive_zero
+from tallyflow.operators import extremes as ex
 from tallyflow.operators import messages as msg
 from tallyflow.operators.ranking import top_n_per_group
 from tallyflow.operators.routing import distinct_bindings, route
@@ -95,12 +96,14 @@ def queue_depths(spark: SparkSession, data_dir: str) -> DataFrame:
                     "first_msg", "last_msg"))
 
 
-def patch_arrays(spark: SparkSession, data_dir: str, index: int = 2, value: float = 0) -> DataFrame:
-    """Valid messages with ``value`` inserted into vetor before ``index``."""
+def patch_arrays(spark: SparkSession, data_dir: str, op: str = "insert", index: int = 2,
+                 value: float = 0) -> DataFrame:
+    """Valid messages with their vetor array edited: ``op`` is append,
+    insert (before ``index``), replace or delete (at ``index``)."""
     import json
     checked = checked_messages(spark, data_dir, spans=True).where(F.col("error").isNull())
-    body = msg.insert_into_vetor(F.col("_text"), F.col("_view"), F.col("_vetor"), index,
-                                json.dumps(value))
+    body = msg.patch_vetor(F.col("_text"), F.col("_view"), F.col("_vetor"), op, index,
+                           json.dumps(value))
     return checked.select("msg_id", body.alias("body"))
 
 
@@ -128,6 +131,6 @@ def consume_vector_messages(spark: SparkSession, data_dir: str, exchange: str =
 def report_extremes(checked: DataFrame) -> DataFrame:
     kept = F.filter("vetor", lambda x: x.isNotNull() & ~F.isnan(x))
     lo, hi = positive_zero(F.array_min(kept)), positive_zero(F.array_max(kept))
-    line = F.when(lo.isNotNull(), F.format_string("Menor %f\tMaior %f", lo, hi))
+    line = ex.report_line(lo, hi)
     return checked.select("msg_id", "error", lo.alias("min_value"), hi.alias("max_value"),
                           line.alias("line"))

@@ -18,6 +18,7 @@ from tallyflow.functions.common import positive_zero
 from tallyflow.functions.numbers import parse_number
 from tallyflow.operators import messages as msg
 from tallyflow.operators import words as w
+from tallyflow.operators.extremes import vector_extremes
 from tallyflow.operators.routing import distinct_bindings
 from tallyflow.plans.frames import decode_frames, running_over_frames
 from tallyflow.plans.messages import report_extremes
@@ -262,11 +263,8 @@ def stream_message_extremes(spark: SparkSession, data_dir: str, run_dir: str | N
     checked = msg.check_messages(_messages(spark, data_dir, max_files_per_trigger))
     bad = checked.where(F.col("error").isNotNull()).select(*QUARANTINE.names)
     run_available(bad, f"{run}/checkpoint-quarantine", "append", _changelog_sink(f"{run}/quarantine"))
-    kept = F.filter("vetor", lambda x: x.isNotNull() & ~F.isnan(x))
-    valid = checked.where(F.col("error").isNull()).select(
-        "exchange", "routing_key", F.array_min(kept).alias("_lo"), F.array_max(kept).alias("_hi"))
-    agg = valid.groupBy("exchange", "routing_key").agg(
-        positive_zero(F.min("_lo")).alias("min_value"), positive_zero(F.max("_hi")).alias("max_value"))
+    valid = checked.where(F.col("error").isNull())
+    agg = vector_extremes(valid, "vetor", ["exchange", "routing_key"])
     run_available(agg, f"{run}/checkpoint", "update", _changelog_sink(f"{run}/changes"))
     return sinks.latest_by_key(spark, f"{run}/changes", KEY_EXTREMES, ["exchange", "routing_key"])
 
