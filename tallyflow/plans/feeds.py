@@ -128,3 +128,94 @@ def pack_messages(spark: SparkSession, data_dir: str, chunk: int = 1000) -> Data
     values = feed_values(values).withColumn("value", positive_zero("value"))
     rows = numbered(values, "seq", ["conn_id"])
     return pack_vectors(rows, ["conn_id"], "number", "value", chunk)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, stating the results of
+# the feed jobs independently of the Spark plans above. Each statement reads
+# ``reading_feed`` through the same three steps: distinct rows, the numeric
+# prefix as a double, and the float32 value (beyond float range an infinity).
+_FEED_VALUES_SQL = r"""
+WITH feed AS (
+  SELECT DISTINCT conn_id, seq, raw, received_at FROM reading_feed
+), parsed AS (
+  SELECT *, regexp_extract(raw, '^[ \t\n\x0B\f\r]*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1)
+              AS prefix
+  FROM feed
+), doubles AS (
+  SELECT *, TRY_CAST(NULLIF(prefix, '') AS DOUBLE) AS d FROM parsed
+), valued AS (
+  SELECT conn_id, seq, raw, received_at, coalesce(prefix, '') <> '' AS is_valid,
+         COALESCE(CASE WHEN d IS NULL THEN NULL
+                       WHEN TRY_CAST(d AS FLOAT) IS NULL
+                         THEN CASE WHEN d > 0 THEN 'inf'::FLOAT ELSE '-inf'::FLOAT END
+                       ELSE d::FLOAT END, 0::FLOAT) AS value
+  FROM doubles
+)
+"""
+
+INGEST_NUMBERS_SQL = _FEED_VALUES_SQL + """
+SELECT conn_id, seq, value + 0::FLOAT AS value, is_valid FROM valued
+"""
+
+EXTREMES_BY_CONNECTION_SQL = _FEED_VALUES_SQL + """
+SELECT conn_id, count(*)::BIGINT AS n, min(value) + 0::FLOAT AS min_value,
+       max(value) + 0::FLOAT AS max_value
+FROM valued GROUP BY conn_id
+"""
+
+EXTREMES_ZERO_SEED_SQL = _FEED_VALUES_SQL + """
+SELECT conn_id, least(0::FLOAT, min(value)) + 0::FLOAT AS min_value,
+       greatest(0::FLOAT, max(value)) + 0::FLOAT AS max_value
+FROM valued GROUP BY conn_id
+"""
+
+CONNECTION_EXTREMES_CHECK_SQL = _FEED_VALUES_SQL + """
+SELECT conn_id, min(value) = least(0::FLOAT, min(value)) AS min_ok,
+       max(value) = greatest(0::FLOAT, max(value)) AS max_ok
+FROM valued GROUP BY conn_id
+"""
+
+VALUE_FEED_SETTLE_SQL = _FEED_VALUES_SQL + """
+, agg AS (SELECT conn_id, min(value) AS lo, max(value) AS hi FROM valued GROUP BY conn_id)
+SELECT a.conn_id, a.lo + 0::FLOAT AS min_value, a.hi + 0::FLOAT AS max_value,
+       min(v.seq) FILTER (WHERE v.value = a.lo) AS min_at,
+       min(v.seq) FILTER (WHERE v.value = a.hi) AS max_at,
+       greatest(min(v.seq) FILTER (WHERE v.value = a.lo), min(v.seq) FILTER (WHERE v.value = a.hi))
+         AS settled_at
+FROM agg a JOIN valued v USING (conn_id)
+GROUP BY a.conn_id, a.lo, a.hi
+"""
+
+RUNNING_EXTREMES_SQL = _FEED_VALUES_SQL + """
+SELECT conn_id, seq, value + 0::FLOAT AS value,
+       min(value) OVER w + 0::FLOAT AS run_min, max(value) OVER w + 0::FLOAT AS run_max
+FROM valued
+WINDOW w AS (PARTITION BY conn_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+VALUE_FEED_RECORDS_SQL = _FEED_VALUES_SQL + """
+, flagged AS (
+  SELECT conn_id, seq, value,
+         coalesce(value <= min(value) OVER w, true) AS is_min,
+         coalesce(value >= max(value) OVER w, true) AS is_max
+  FROM valued
+  WINDOW w AS (PARTITION BY conn_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT conn_id, seq, value + 0::FLOAT AS value, is_min, is_max FROM flagged WHERE is_min OR is_max
+"""
+
+INTERVAL_EXTREMES_SQL = _FEED_VALUES_SQL + """
+SELECT conn_id, to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS window_start,
+       count(*)::BIGINT AS n, min(value) + 0::FLOAT AS min_value, max(value) + 0::FLOAT AS max_value
+FROM valued GROUP BY ALL
+"""
+
+READING_QUALITY_BY_CONNECTION_SQL = _FEED_VALUES_SQL + """
+, copies AS (SELECT conn_id, count(*)::BIGINT AS rows FROM reading_feed GROUP BY conn_id)
+SELECT v.conn_id, c.rows, count(*)::BIGINT AS distinct_seq,
+       count(*) FILTER (WHERE raw IS NOT NULL AND is_valid)::BIGINT AS valid,
+       count(*) FILTER (WHERE raw IS NOT NULL AND NOT is_valid)::BIGINT AS invalid,
+       count(*) FILTER (WHERE raw IS NULL)::BIGINT AS null_raw
+FROM valued v JOIN copies c USING (conn_id)
+GROUP BY v.conn_id, c.rows
+"""

@@ -182,3 +182,15 @@ def running_over_frames(per_frame: DataFrame, bucket: str = "1 hour") -> DataFra
         "frame_id", F.col("n").cast("int").alias("n"), "min_value", "max_value",
         positive_zero(F.least(F.min("min_value").over(inside), F.col("_pmin"))).alias("run_min"),
         positive_zero(F.greatest(F.max("max_value").over(inside), F.col("_pmax"))).alias("run_max"))
+
+
+# Reference SQL (DuckDB dialect) for the frame checks that need no decoding.
+FRAME_QUARANTINE_SQL = """
+SELECT frame_id, client,
+       CASE WHEN content IS NULL THEN 'null_content'
+            WHEN octet_length(content) % 4 <> 0 THEN 'partial'
+            ELSE 'length_mismatch' END AS reason,
+       octet_length(content)::INTEGER AS byte_len
+FROM vector_frames
+WHERE content IS NULL OR octet_length(content) <> 4 * frame_len
+"""

@@ -135,3 +135,15 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                                    F.col("offset").cast("string")).alias("ident"),
                        "copies", "first_seen"))
     return messages.unionByName(records).where(F.col("copies") > 1)
+
+
+# Reference SQL (DuckDB dialect) for the redelivery report.
+REDELIVERED_MESSAGES_SQL = """
+SELECT 'message' AS kind, CAST(msg_id AS VARCHAR) AS ident, count(*)::BIGINT AS copies,
+       min(published_at) AS first_seen
+FROM vector_messages GROUP BY msg_id HAVING count(*) > 1
+UNION ALL
+SELECT 'record', topic || '/' || CAST("partition" AS VARCHAR) || '/' || CAST("offset" AS VARCHAR),
+       count(*)::BIGINT, min("timestamp")
+FROM line_records GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""

@@ -134,3 +134,33 @@ def report_extremes(checked: DataFrame) -> DataFrame:
     line = ex.report_line(lo, hi)
     return checked.select("msg_id", "error", lo.alias("min_value"), hi.alias("max_value"),
                           line.alias("line"))
+
+
+# Reference SQL (DuckDB dialect) for the routing jobs, stated independently of
+# the Spark plans above: bindings and message copies deliver once, keys match
+# exactly.
+_DELIVERIES_SQL = """
+WITH messages AS (
+  SELECT DISTINCT msg_id, exchange, routing_key, published_at FROM vector_messages
+), bindings AS (
+  SELECT DISTINCT queue, exchange, binding_key FROM queue_bindings
+), deliveries AS (
+  SELECT b.queue, m.msg_id, m.exchange, m.routing_key, m.published_at
+  FROM messages m JOIN bindings b ON m.exchange = b.exchange AND m.routing_key = b.binding_key
+)
+"""
+
+ROUTE_MESSAGES_SQL = _DELIVERIES_SQL + """
+SELECT queue, msg_id, exchange, routing_key FROM deliveries
+"""
+
+FIRST_MESSAGES_SQL = _DELIVERIES_SQL + """
+SELECT queue, min(msg_id) AS msg_id, arg_min(published_at, msg_id) AS published_at
+FROM deliveries GROUP BY queue
+"""
+
+QUEUE_DEPTHS_SQL = _DELIVERIES_SQL + """
+SELECT q.queue, count(d.msg_id)::BIGINT AS deliveries, min(d.msg_id) AS first_msg, max(d.msg_id) AS last_msg
+FROM (SELECT DISTINCT queue FROM queue_bindings) q LEFT JOIN deliveries d USING (queue)
+GROUP BY q.queue
+"""
