@@ -120,6 +120,15 @@ def socket_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.word_counts(w.tokenize(lines, "value"))
 
 
+def socket_word_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven word counters (total, initials p/s/r, lengths 6/8/11) over
+    the socket lines, words lower-cased, per endpoint and overall (endpoint
+    null)."""
+    lines = read_table(spark, data_dir, SOCKETS).select("endpoint", F.col("value").alias("line"))
+    words = w.folded_words(lines, keep=["endpoint"])
+    return words.rollup("endpoint").agg(*w.counter_columns())
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message ids and log record identities that arrived more than once."""
     messages = (read_table(spark, data_dir, "vector_messages")

@@ -55,6 +55,16 @@ def unpack_messages_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.unpack_long(checked_messages(spark, data_dir))
 
 
+def message_shard_extremes(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
+    """Each valid message's vector split among ``shards`` workers by element
+    index (long form, so vectors of any length): per-shard count and extremes
+    and the merged answer (shard null), computed as two grouping sets of one
+    aggregate."""
+    long = msg.unpack_long(checked_messages(spark, data_dir))
+    return ex.shard_extremes_long(long, "value", "idx", shards, by=["msg_id"]).select(
+        "msg_id", "shard", "n", "min_value", "max_value")
+
+
 def message_extremes_by_routing_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (exchange, routing_key): valid messages, elements, min and max."""
     valid = checked_messages(spark, data_dir).where(F.col("error").isNull())

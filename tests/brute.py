@@ -833,3 +833,27 @@ def diff(data_dir):
 def diff_summary(data_dir):
     src = {r["rec_id"]: r["source"] for r in records_json(data_dir)}
     return Counter((src.get(rid), status) for rid, status in diff(data_dir).items())
+
+
+def message_shards(data_dir, shards=4):
+    out = set()
+    for mid, (_, vec) in unpack(data_dir).items():
+        kept = [(i, x) for i, x in enumerate(vec) if x is not None and not math.isnan(x)]
+        if not vec:
+            continue
+        for s in range(shards):
+            xs = [x for i, x in kept if i % shards == s]
+            if any(i % shards == s for i in range(len(vec))):
+                out.add((mid, s, len(xs), pz(min(xs)) if xs else None, pz(max(xs)) if xs else None))
+        xs = [x for _, x in kept]
+        out.add((mid, None, len(xs), pz(min(xs)) if xs else None, pz(max(xs)) if xs else None))
+    return out
+
+
+def socket_counters(data_dir):
+    per = defaultdict(list)
+    for r in rows(data_dir, "socket_lines"):
+        ws = words_of(r["value"])
+        per[r["endpoint"]].extend(ws)
+        per[None].extend(ws)
+    return {(k,) + counters(v) for k, v in per.items()}

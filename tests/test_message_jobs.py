@@ -70,3 +70,7 @@ def test_consume_vector_messages(spark, data_dir):
     want = brute.consume(data_dir)
     assert as_set(messages.consume_vector_messages(spark, data_dir)) == want
     assert as_set(jobs.consume_vector_messages(spark, data_dir)) == want
+
+
+def test_message_shard_extremes(spark, data_dir):
+    assert as_set(messages.message_shard_extremes(spark, data_dir)) == brute.message_shards(data_dir)
