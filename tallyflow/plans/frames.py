@@ -14,7 +14,7 @@ from tallyflow.functions.common import positive_zero
 from tallyflow.functions.frames import decode_float32_le, frame_error
 from tallyflow.operators import extremes as ex
 from tallyflow.operators.messages import chunk_vector, vector_body
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_table, spread
 
 FRAMES = "vector_frames"
 REPLIES = "worker_replies"
@@ -23,6 +23,8 @@ REPLIES = "worker_replies"
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Adds ``error`` and ``vector`` (null for bad frames)."""
     err = frame_error("content", "frame_len")
+    if not frames.isStreaming:
+        frames = spread(frames)
     return (frames.withColumn("error", err)
             .withColumn("vector", F.when(F.col("error").isNull(), decode_float32_le("content"))))
 

@@ -76,6 +76,8 @@ def latest_by_key(spark: SparkSession, table: str, schema: StructType, keys: Seq
     done = epochs(spark, table)
     if not done:
         return _empty(spark, schema)
+    if len(done) == 1:
+        return spark.read.schema(schema).parquet(f"{table}/epoch={done[0]}").select(*schema.names)
     paths = [f"{table}/epoch={e}" for e in done]
     rows = spark.read.option("basePath", table).parquet(*paths)
     others = [c for c in schema.names if c not in keys]
