@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.common import positive_zero
+from tallyflow.functions.common import ascii_lower, positive_zero
+from tallyflow.functions.json_view import json_view
 from tallyflow.operators import extremes as ex
 from tallyflow.operators import messages as msg
 from tallyflow.operators.ranking import top_n_per_group
@@ -118,16 +119,28 @@ def patch_arrays(spark: SparkSession, data_dir: str, op: str = "insert", index:
 
 
 def flatten_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per element of each message's vetor array: position, type, number."""
-    viewed = msg.with_view(distinct_messages(spark, data_dir, "msg_id", "body"))
-    vetor = F.col("_vetor")
-    arrays = viewed.where((F.col("_view.kind") == "object") & (vetor["type"] == "array"))
-    items = F.arrays_zip(vetor["item_types"].alias("type"), vetor["item_nums"].alias("num"))
-    return arrays.select(
-        "msg_id", F.size(vetor["item_types"]).alias("size"),
-        F.posexplode(items).alias("pos", "_it")).select(
+    """One row per element of each message's vetor array: position, type, number.
+
+    Bodies Spark's parser reads faithfully, with one key matching vetor, are
+    flattened from the variant type; the rest go through the JSON view."""
+    from tallyflow.operators.documents import variant_json_type, with_variant
+    messages = distinct_messages(spark, data_dir, "msg_id", "body").withColumn("_text", msg.strip_bom("body"))
+    staged = with_variant(messages, "_text")
+    staged = staged.withColumn("_vk", F.filter(F.map_keys("_m"), lambda k: ascii_lower(k) == "vetor"))
+    staged = staged.withColumn("_fast", F.col("_v").isNotNull() & (F.col("_m").isNull() | (F.size("_vk") <= 1)))
+    fast_arr = F.when(F.size("_vk") == 1, F.try_element_at("_m", F.get(F.col("_vk"), 0))).try_cast("array<variant>")
+    fast_items = F.transform(fast_arr, lambda e: F.struct(
+        variant_json_type(F.schema_of_variant(e)).alias("type"),
+        F.try_variant_get(e, "$", "double").alias("num")))
+    viewed = staged.withColumn("_view", json_view(F.when(~F.col("_fast"), F.col("_text"))))
+    vetor = msg.member(F.col("_view"), "vetor")
+    slow_items = F.when((F.col("_view.kind") == "object") & (vetor["type"] == "array"),
+                        F.arrays_zip(vetor["item_types"].alias("type"), vetor["item_nums"].alias("num")))
+    items = viewed.select("msg_id", F.when(F.col("_fast"), fast_items).otherwise(slow_items).alias("_items"))
+    return items.select("msg_id", F.size("_items").alias("size"),
+                        F.posexplode("_items").alias("pos", "_it")).select(
         "msg_id", "size", "pos", F.col("_it.type").alias("item_type"),
-        F.col("_it.num").alias("item"))
+        F.when(F.col("_it.type") == "number", F.col("_it.num")).alias("item"))
 
 
 def consume_vector_messages(spark: SparkSession, data_dir: str, exchange: str = "amq.direct",
