@@ -90,9 +90,16 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_messages(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    """The first ``n`` deliveries (smallest msg_id) of each queue."""
-    top = top_n_per_group(deliveries(spark, data_dir), ["queue"], [F.col("msg_id")], n,
-                          split_on=["msg_id"])
+    """The first ``n`` deliveries (smallest msg_id) of each queue.
+
+    For one message per queue this is a plain aggregate (the smallest
+    (msg_id, published_at) pair), combined inside each task before the
+    shuffle; for more it is a salted top-N."""
+    delivered = deliveries(spark, data_dir)
+    if n == 1:
+        first = delivered.groupBy("queue").agg(F.min(F.struct("msg_id", "published_at")).alias("_first"))
+        return first.select("queue", "_first.msg_id", "_first.published_at")
+    top = top_n_per_group(delivered, ["queue"], [F.col("msg_id")], n, split_on=["msg_id"])
     return top.select("queue", "msg_id", "published_at")
 
 

@@ -33,9 +33,24 @@ def _run_dir(spark: SparkSession, run_dir: str | None, name: str) -> str:
     return run_dir.rstrip("/") if run_dir else run_folder(spark, name)
 
 
-def _log_words(spark, data_dir, max_files, keep=()):
-    records = stream_table(spark, data_dir, "line_records", max_files)
-    lines = w.decode_log(records.select(*w.LOG_IDENTITY, "timestamp", "key", "value"))
+def _log_words(spark, data_dir, max_files, keep=(), copy_delay=None):
+    """Folded words of the log stream, each record identity counted once.
+
+    By default every identity seen stays in state, so a copy arriving in any
+    later micro-batch is dropped. With ``copy_delay`` (for example
+    ``"2 hours"``) identities are forgotten once the event-time watermark has
+    passed them by that delay, which bounds the state; records arriving
+    behind the watermark are then dropped as late, so the delay must cover
+    both redelivery and lateness.
+    """
+    records = stream_table(spark, data_dir, "line_records", max_files).select(
+        *w.LOG_IDENTITY, "timestamp", "key", "value")
+    if copy_delay:
+        records = (records.withWatermark("timestamp", copy_delay)
+                   .dropDuplicatesWithinWatermark(list(w.LOG_IDENTITY)))
+        lines = w.decode_log(records, deduplicate=False)
+    else:
+        lines = w.decode_log(records)
     return w.folded_words(lines, keep=keep)
 
 
@@ -64,14 +79,14 @@ def socket_word_count(spark: SparkSession, data_dir: str, run_dir: str | None =
 
 
 def log_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, copy_delay: str | None = None) -> DataFrame:
     """Case-insensitive word counts over the message log since start-up.
 
     Records are counted once per (topic, partition, offset) even when a copy
     arrives in a later micro-batch (the identities seen are kept in state).
     """
     run = _run_dir(spark, run_dir, "log_word_count")
-    counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger))
+    counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger, copy_delay=copy_delay))
     run_available(counts, f"{run}/checkpoint", "complete", _snapshot_sink(f"{run}/counts"))
     return sinks.snapshot(spark, f"{run}/counts", WORD_COUNT)
 
@@ -81,12 +96,12 @@ COUNTERS_TEXT = T.StructType([T.StructField(n, T.StringType()) for n in COUNTER_
 
 
 def log_word_counters(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, copy_delay: str | None = None) -> DataFrame:
     """The seven cumulative counters, from one read of the log in one query,
     so they always describe the same input."""
     run = _run_dir(spark, run_dir, "log_word_counters")
-    counters = w.counters_as_text(w.word_counters(_log_words(spark, data_dir, max_files_per_trigger)),
-                                  COUNTER_NAMES)
+    words = _log_words(spark, data_dir, max_files_per_trigger, copy_delay=copy_delay)
+    counters = w.counters_as_text(w.word_counters(words), COUNTER_NAMES)
     run_available(counters, f"{run}/checkpoint", "complete", _snapshot_sink(f"{run}/counters"))
     result = sinks.snapshot(spark, f"{run}/counters", COUNTERS_TEXT)
     if not sinks.epochs(spark, f"{run}/counters"):
@@ -161,12 +176,13 @@ def late_interval_counters(spark: SparkSession, data_dir: str, run_dir: str | No
 
 
 def word_count_table_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            copy_delay: str | None = None) -> DataFrame:
     """A word-count table kept current by writing, per micro-batch, only the
     words whose count changed (update mode). The table is the newest row per
     word; replaying a micro-batch rewrites its own epoch with the same rows."""
     run = _run_dir(spark, run_dir, "word_count_table_upsert")
-    counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger))
+    counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger, copy_delay=copy_delay))
     run_available(counts, f"{run}/checkpoint", "update", _changelog_sink(f"{run}/word_table"))
     return sinks.latest_by_key(spark, f"{run}/word_table", WORD_COUNT, ["word"])
 

@@ -171,3 +171,11 @@ def test_kafka_record_projection(spark, data_root):
     lines = streams.kafka_record_lines(records)
     assert lines.columns == ["value", "ts", "topic", "partition", "offset"]
     assert lines.count() == records.count()
+
+
+def test_bounded_copy_state_gives_the_same_counts(spark, staged):
+    # The tables span one week, so a 30-day delay drops no record as late.
+    src, dst, run = staged
+    split_table(src, dst, "line_records", 3, 3)
+    got = as_set(jobs.log_word_count(spark, dst, run_dir=run, max_files_per_trigger=1, copy_delay="30 days"))
+    assert got == set(brute.log_word_count(src).items())
