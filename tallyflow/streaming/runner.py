@@ -27,3 +27,20 @@ def run_available(stream: DataFrame, checkpoint: str, output_mode: str,
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+
+
+def write_snapshot(result: DataFrame, checkpoint: str, sink="console", name: str | None = None,
+                   processing_time: str | None = None):
+    """Start a long-running query that restates the whole ``result`` table
+    after each micro-batch (complete mode) and return it.
+
+    ``sink`` is a format name (``console``, ``memory``, ...) or a function
+    ``(batch_df, batch_id)`` given to ``foreachBatch``.
+    """
+    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(sink) if callable(sink) else writer.format(sink)
+    if name:
+        writer = writer.queryName(name)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -179,3 +179,29 @@ def test_bounded_copy_state_gives_the_same_counts(spark, staged):
     split_table(src, dst, "line_records", 3, 3)
     got = as_set(jobs.log_word_count(spark, dst, run_dir=run, max_files_per_trigger=1, copy_delay="30 days"))
     assert got == set(brute.log_word_count(src).items())
+
+
+def test_live_snapshots_on_a_file_stream(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tallyflow.streaming import live
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    spark.createDataFrame([("Spark spark stream",), ("python  Parallel ",), ("",), (None,)],
+                          "value string").write.mode("append").parquet(str(folder))
+    lines = spark.readStream.schema("value string").parquet(str(folder))
+    seen = {}
+
+    def keep(batch, batch_id):
+        seen[batch_id] = {tuple(r) for r in batch.collect()}
+
+    q = live.word_metric_snapshots(lines, str(tmp_path / "ckpt"), sink=keep)
+    q.processAllAvailable()
+    q.stop()
+    assert seen[max(seen)] == {("8", "2", "3", "0", "2", "1", "0")}
+    counts = live.word_count_snapshots(lines.where(F.col("value").isNotNull()), str(tmp_path / "ckpt2"),
+                                       fold=True, sink=keep)
+    counts.processAllAvailable()
+    counts.stop()
+    assert ("spark", 2) in seen[max(seen)]
