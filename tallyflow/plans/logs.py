@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.functions.text import decode_utf8, is_valid_utf8
 from tallyflow.operators import words as w
 from tallyflow.operators.ranking import top_n_per_group
+from tallyflow.session import run_folder
 from tallyflow.sources.tables import read_table
 
 LOG = "line_records"
@@ -99,9 +101,24 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001)
             .select("word", F.col("count").alias("est_count")))
 
 
-def decode_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean line per record identity, flagging values that are not UTF-8."""
-    return log_lines(spark, data_dir).select("topic", "partition", "offset", "ts", "line", "valid_utf8")
+def decode_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean line per record identity, flagging values that are not UTF-8.
+
+    The lines are written once under ``out_dir`` (a fresh run folder under
+    the checkpoint root by default), laid out by ``valid_utf8``: the
+    ``valid_utf8=false`` folder is the quarantine and also keeps each
+    undecodable record's original bytes. The result is read back from there.
+    """
+    out = out_dir or run_folder(spark, "decode_log_lines")
+    records = read_table(spark, data_dir, LOG).select(*w.LOG_IDENTITY, "timestamp", "key", "value")
+    deduped = records.dropDuplicates(list(w.LOG_IDENTITY))
+    decoded = deduped.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
+        decode_utf8("value").alias("line"), is_valid_utf8("value").alias("valid_utf8"),
+        F.when(~is_valid_utf8("value"), F.col("value")).alias("raw"))
+    decoded.write.mode("overwrite").partitionBy("valid_utf8").parquet(out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "ts", "line",
+                                          F.col("valid_utf8").cast("boolean").alias("valid_utf8"))
 
 
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:

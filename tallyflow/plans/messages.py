@@ -16,6 +16,7 @@ from tallyflow.operators import extremes as ex
 from tallyflow.operators import messages as msg
 from tallyflow.operators.ranking import top_n_per_group
 from tallyflow.operators.routing import distinct_bindings, route
+from tallyflow.session import run_folder
 from tallyflow.sources.tables import read_table
 
 MESSAGES = "vector_messages"
@@ -34,9 +35,21 @@ def checked_messages(spark: SparkSession, data_dir: str, spans: bool = False) ->
     return msg.check_messages(distinct_messages(spark, data_dir), spans=spans)
 
 
-def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message with its error (null when it is valid)."""
-    return checked_messages(spark, data_dir).select("msg_id", "exchange", "routing_key", "error")
+def validate_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct message with its error (null when it is valid).
+
+    The checked messages are written once, laid out as ``status=valid`` and
+    ``status=quarantine`` folders under ``out_dir`` (a fresh run folder under
+    the checkpoint root by default); the quarantine keeps each rejected
+    message's body and reason. The result is read back from that table.
+    """
+    out = out_dir or run_folder(spark, "validate_messages")
+    checked = checked_messages(spark, data_dir).select(
+        "msg_id", "exchange", "routing_key", "published_at", "error",
+        F.when(F.col("error").isNotNull(), F.col("body")).alias("body"),
+        F.when(F.col("error").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"))
+    checked.write.mode("overwrite").partitionBy("status").parquet(out)
+    return spark.read.parquet(out).select("msg_id", "exchange", "routing_key", "error")
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

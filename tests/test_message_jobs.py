@@ -74,3 +74,12 @@ def test_consume_vector_messages(spark, data_dir):
 
 def test_message_shard_extremes(spark, data_dir):
     assert as_set(messages.message_shard_extremes(spark, data_dir)) == brute.message_shards(data_dir)
+
+
+def test_validate_messages_writes_a_quarantine(spark, data_dir, tmp_path):
+    out = str(tmp_path / "checked")
+    messages.validate_messages(spark, data_dir, out_dir=out).count()
+    bad = spark.read.parquet(out).where("status = 'quarantine'")
+    want = {(m, e) for m, _, _, e in brute.validate(data_dir) if e is not None}
+    assert {(r.msg_id, r.error) for r in bad.collect()} == want
+    assert all(r.body is not None for r in bad.collect())
