@@ -116,7 +116,7 @@ def decode_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "topic", "partition", "offset", F.col("timestamp").alias("ts"),
         decode_utf8("value").alias("line"), is_valid_utf8("value").alias("valid_utf8"),
         F.when(~is_valid_utf8("value"), F.col("value")).alias("raw"))
-    decoded.write.mode("overwrite").partitionBy("valid_utf8").parquet(out)
+    decoded.write.mode("errorifexists").partitionBy("valid_utf8").parquet(out)
     return spark.read.parquet(out).select("topic", "partition", "offset", "ts", "line",
                                           F.col("valid_utf8").cast("boolean").alias("valid_utf8"))
 

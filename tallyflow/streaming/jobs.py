@@ -374,13 +374,13 @@ def frame_extremes_service(spark: SparkSession, data_dir: str, run_dir: str | No
         running = running_over_frames(per_frame, bucket)
         prev = sinks.epoch_before(spark, f"{run}/carry", batch_id)
         if prev is not None:
-            carry = spark.read.schema(CARRY).parquet(f"{run}/carry/epoch={prev}").first()
+            carry = spark.read.schema(CARRY).parquet(sinks.epoch_folder(spark, f"{run}/carry", prev)).first()
             running = (running
                        .withColumn("run_min", positive_zero(F.least("run_min", F.lit(carry.run_min).cast("float"))))
                        .withColumn("run_max", positive_zero(F.greatest("run_max", F.lit(carry.run_max).cast("float")))))
         out = f"{run}/frames"
         sinks.write_epoch(running.select(*FRAME_SERVICE.names), out, batch_id)
-        written = spark.read.schema(FRAME_SERVICE).parquet(f"{out}/epoch={batch_id}")
+        written = spark.read.schema(FRAME_SERVICE).parquet(sinks.epoch_folder(spark, out, batch_id))
         carry_now = written.agg(F.min("run_min").alias("run_min"), F.max("run_max").alias("run_max"))
         if prev is not None:
             carry_now = carry_now.select(

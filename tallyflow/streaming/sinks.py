@@ -1,8 +1,10 @@
 """Durable, replay-safe outputs for streaming jobs.
 
-Every micro-batch writes its rows to ``<table>/epoch=<batch id>`` with
-overwrite, so a batch replayed after a failure replaces its own folder and
-never adds rows twice. Readers then take:
+Every micro-batch writes its rows once, under ``<table>/epoch=<batch id>/``.
+A micro-batch replayed after a failure finds its epoch already committed
+(a ``_SUCCESS`` marker) and writes nothing; an attempt that died half-way
+leaves an uncommitted folder that readers ignore, and the replay writes a
+new attempt beside it. Nothing is ever deleted or overwritten. Readers take:
 
 - ``snapshot``: the newest epoch (complete-mode results, which restate the
   whole table each time);
@@ -13,6 +15,7 @@ never adds rows twice. Readers then take:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,36 +29,58 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def epochs(spark: SparkSession, table: str) -> list[int]:
-    """Committed epochs of a table (folders with a _SUCCESS marker)."""
+def _committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
+    """Epoch number -> the folder of its committed attempt."""
     fs, hpath = _fs(spark, table)
     if not fs.exists(hpath):
-        return []
-    found = []
+        return {}
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("epoch="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+        if not (status.isDirectory() and name.startswith("epoch=")):
+            continue
+        epoch = int(name.split("=", 1)[1])
+        attempts = sorted(a.getPath().getName() for a in fs.listStatus(status.getPath())
+                          if a.isDirectory() and a.getPath().getName().startswith("attempt="))
+        for attempt in attempts:
+            if fs.exists(path_cls(status.getPath(), f"{attempt}/_SUCCESS")):
+                found[epoch] = f"{table}/{name}/{attempt}"
+                break
+    return found
+
+
+def epochs(spark: SparkSession, table: str) -> list[int]:
+    """Committed epochs of a table."""
+    return sorted(_committed_attempts(spark, table))
 
 
 def write_epoch(batch: DataFrame, table: str, epoch: int, partition_by: Sequence[str] = ()) -> None:
-    writer = batch.write.mode("overwrite")
+    """Write one micro-batch's rows unless that epoch is already committed."""
+    spark = batch.sparkSession
+    if epoch in _committed_attempts(spark, table):
+        return
+    writer = batch.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table}/epoch={epoch}")
+    writer.parquet(f"{table}/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _read(spark: SparkSession, table: str, folders: list[str], schema: StructType) -> DataFrame:
+    """The rows of the given committed attempt folders in one scan; the
+    folder names add ``epoch`` (and ``attempt``) columns."""
+    return spark.read.option("basePath", table).parquet(*folders)
+
+
 def snapshot(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    done = epochs(spark, table)
+    done = _committed_attempts(spark, table)
     if not done:
         return _empty(spark, schema)
-    return spark.read.schema(schema).parquet(f"{table}/epoch={done[-1]}")
+    return _read(spark, table, [done[max(done)]], schema).select(*schema.names)
 
 
 def epoch_before(spark: SparkSession, table: str, epoch: int) -> int | None:
@@ -63,23 +88,25 @@ def epoch_before(spark: SparkSession, table: str, epoch: int) -> int | None:
     return earlier[-1] if earlier else None
 
 
+def epoch_folder(spark: SparkSession, table: str, epoch: int) -> str:
+    return _committed_attempts(spark, table)[epoch]
+
+
 def all_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    done = epochs(spark, table)
+    done = _committed_attempts(spark, table)
     if not done:
         return _empty(spark, schema)
-    paths = [f"{table}/epoch={e}" for e in done]
-    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.names)
+    return _read(spark, table, [done[e] for e in sorted(done)], schema).select(*schema.names)
 
 
 def latest_by_key(spark: SparkSession, table: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The newest version of each key across the epochs of a changelog table."""
-    done = epochs(spark, table)
+    done = _committed_attempts(spark, table)
     if not done:
         return _empty(spark, schema)
+    rows = _read(spark, table, [done[e] for e in sorted(done)], schema)
     if len(done) == 1:
-        return spark.read.schema(schema).parquet(f"{table}/epoch={done[0]}").select(*schema.names)
-    paths = [f"{table}/epoch={e}" for e in done]
-    rows = spark.read.option("basePath", table).parquet(*paths)
+        return rows.select(*schema.names)
     others = [c for c in schema.names if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "epoch").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*schema.names)

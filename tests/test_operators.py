@@ -122,6 +122,7 @@ def test_vector_extremes(spark):
     assert (overall.min_value, overall.max_value) == (-4, 9)
 
 
+# Made-up message bodies for the test, many of them deliberately broken.
 BODIES = [
     ('{"vetor":[2,1,0,1],"tamanho":4}', None, [2, 1, 0, 1]),
     ('{"vetor":[1,-2,99],"tamanho":2}', None, [1, -2]),
@@ -184,6 +185,7 @@ def test_patch_vetor_on_empty_array(spark):
     assert plain_json(body)["vetor"] == [0]
 
 
+# Made-up text lines for the test, with doubled, trailing and empty pieces.
 LINES = [(dt.datetime(2024, 1, 1, 0, 0, 1), "Spark spark stream"),
          (dt.datetime(2024, 1, 1, 0, 0, 9), "python  Parallel "),
          (dt.datetime(2024, 1, 1, 0, 0, 10), ""),
@@ -252,6 +254,7 @@ def test_route_and_first_messages(spark):
 
 
 def test_numeric_prefix(spark):
+    # Made-up feed texts for the test, most of them deliberately malformed.
     texts = ["12abc", "", " 1e2 ", "abc", "-.5", "1e", "3,5", "0x1A", "nan", "inf", "1e400",
              "1e-400", "\t\n+7.25e+1x", "١٢", "12.", ".e1", None, "-0"]
     df = spark.createDataFrame([(t,) for t in texts], "raw string")
@@ -262,6 +265,7 @@ def test_numeric_prefix(spark):
 
 
 def test_float_frames(spark):
+    # Made-up frames for the test: one intact, the others truncated or empty.
     good = bytes.fromhex("0000a040" "00000000" "000020c0")
     rows = [(1, 3, good), (2, 3, good[:11]), (3, 2, good), (4, 1, None), (5, 0, b"")]
     df = spark.createDataFrame(rows, "frame_id long, frame_len int, content binary")
@@ -283,6 +287,7 @@ def test_float_frames_keep_special_values(spark):
 
 
 def test_profile_patch_compact_diff(spark):
+    # Made-up documents for the test, some deliberately invalid.
     docs = spark.createDataFrame([(1, '{"a":1}'), (2, '{"a":2.5}'), (3, '{"a":"x","b":null}'),
                                   (4, '{"a":1 /* c */}'), (5, None), (7, '{"a":3} // after the value'), (6, '[1]')], "id long, body string")
     types = doc.key_types(docs, keep=["id"]).groupBy("key", "json_type").count()

@@ -57,7 +57,7 @@ def test_upsert_table_writes_only_changed_words(spark, staged):
     assert final == set(brute.log_word_count(src).items())
     done = sinks.epochs(spark, f"{run}/word_table")
     assert len(done) == 3
-    sizes = [spark.read.parquet(f"{run}/word_table/epoch={e}").count() for e in done]
+    sizes = [spark.read.parquet(sinks.epoch_folder(spark, f"{run}/word_table", e)).count() for e in done]
     assert sizes[1] < len(final) and sizes[2] < len(final)
 
 
@@ -66,9 +66,12 @@ def test_replayed_epoch_leaves_table_unchanged(spark, staged):
     split_table(src, dst, "line_records", 2, 2)
     before = as_set(jobs.word_count_table_upsert(spark, dst, run_dir=run, max_files_per_trigger=1))
     last = sinks.epochs(spark, f"{run}/word_table")[-1]
-    batch = spark.read.parquet(f"{run}/word_table/epoch={last}")
+    batch = spark.read.parquet(sinks.epoch_folder(spark, f"{run}/word_table", last))
     rows = batch.collect()
-    sinks.write_epoch(spark.createDataFrame(rows, batch.schema), f"{run}/word_table", last)
+    # A replay of the last micro-batch, here with every count changed, must
+    # leave the committed table as it was.
+    altered = spark.createDataFrame([(r.word, r["count"] + 1) for r in rows], batch.schema)
+    sinks.write_epoch(altered, f"{run}/word_table", last)
     after = as_set(sinks.latest_by_key(spark, f"{run}/word_table", jobs.WORD_COUNT, ["word"]))
     assert before == after
 
@@ -122,7 +125,8 @@ def test_message_streams_across_batches(spark, staged):
     split_table(src, dst, "vector_messages", 3, 3)
     routed = as_set(jobs.stream_route_messages(spark, dst, run_dir=run + "-r", max_files_per_trigger=1))
     assert routed == norm_set((q, m, pub, body) for q, m, _, _, pub, body in brute.route(src))
-    assert os.path.isdir(f"{run}-r/deliveries/epoch=0")
+    first = sinks.epoch_folder(spark, f"{run}-r/deliveries", 0)
+    assert any(name.startswith("queue=") for name in os.listdir(first.removeprefix("file:")))
     extremes = as_set(jobs.stream_message_extremes(spark, dst, run_dir=run + "-e", max_files_per_trigger=1))
     assert extremes == {(ex, rk, lo, hi) for ex, rk, _, _, lo, hi in brute.extremes_by_key(src)}
     quarantined = spark.read.parquet(f"{run}-e/quarantine").select("msg_id", "error")
