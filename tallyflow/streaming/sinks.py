@@ -50,6 +50,16 @@ def _committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
     return found
 
 
+def _is_committed(spark: SparkSession, table: str, epoch: int) -> bool:
+    """Whether one epoch has a committed attempt (lists that epoch only)."""
+    fs, hpath = _fs(spark, f"{table}/epoch={epoch}")
+    if not fs.exists(hpath):
+        return False
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return any(a.isDirectory() and fs.exists(path_cls(a.getPath(), "_SUCCESS"))
+               for a in fs.listStatus(hpath))
+
+
 def epochs(spark: SparkSession, table: str) -> list[int]:
     """Committed epochs of a table."""
     return sorted(_committed_attempts(spark, table))
@@ -57,8 +67,7 @@ def epochs(spark: SparkSession, table: str) -> list[int]:
 
 def write_epoch(batch: DataFrame, table: str, epoch: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows unless that epoch is already committed."""
-    spark = batch.sparkSession
-    if epoch in _committed_attempts(spark, table):
+    if _is_committed(batch.sparkSession, table, epoch):
         return
     writer = batch.write.mode("errorifexists")
     if partition_by:
