@@ -173,3 +173,12 @@ SELECT 'record', topic || '/' || CAST("partition" AS VARCHAR) || '/' || CAST("of
        count(*)::BIGINT, min("timestamp")
 FROM line_records GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 """
+
+
+# Reference SQL (DuckDB dialect) for the case-sensitive socket word count:
+# split on the space character only, keeping empty pieces.
+SOCKET_WORD_COUNT_SQL = """
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM socket_lines)
+GROUP BY word
+"""

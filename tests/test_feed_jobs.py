@@ -1,6 +1,5 @@
 """Numeric feed jobs, against the brute-force versions."""
 
-
 from tallyflow.plans import feeds
 from tallyflow.streaming import jobs
 
