@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import decode_utf8, is_valid_utf8
 from tallyflow.operators import words as w
 from tallyflow.operators.ranking import top_n_per_group
-from tallyflow.session import run_folder
+from tallyflow.session import checkpoint_root, run_folder
 from tallyflow.sources.tables import read_table
 
 LOG = "line_records"
@@ -91,12 +91,12 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001)
 
     Counts are exact (so within any error bound): per-task partial
     aggregation already limits the shuffle to one row per distinct word and
-    task. The word total is one scalar computed first, so the threshold is a
-    plain filter.
+    task. The count table is checkpointed to the shared checkpoint folder,
+    so the log is read once for both the word total and the threshold.
     """
-    words = _log_words(spark, data_dir)
-    total = words.agg(F.count(F.lit(1))).first()[0]
-    counts = w.word_counts(words)
+    checkpoint_root(spark)
+    counts = w.word_counts(_log_words(spark, data_dir)).checkpoint(eager=True)
+    total = counts.agg(F.sum("count")).first()[0] or 0
     return (counts.where(F.col("count") >= F.lit(support * total))
             .select("word", F.col("count").alias("est_count")))
 
