@@ -32,6 +32,5 @@ def has_number(c) -> Column:
 
 def parse_number(c) -> Column:
     """The float32 value of the numeric prefix; 0 when there is none or null."""
-    prefix = numeric_prefix(c)
-    value = F.nullif(prefix, F.lit("")).try_cast("double").cast("float")
+    value = numeric_prefix(c).try_cast("double").cast("float")
     return F.coalesce(value, F.lit(0.0).cast("float"))

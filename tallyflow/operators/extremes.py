@@ -81,11 +81,14 @@ def running_extremes(df: DataFrame, value: str, order: str, by: Sequence[str] =
     by = list(by)
     keys = by + ["_block"]
     v = nan_to_null(value)
-    rows = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
-    rows = rows.repartition(*keys)
+    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    rows = blocked.repartition(*keys)
     if distinct_on:
         rows = rows.dropDuplicates(list(distinct_on) + ["_block"])
-    blocks = rows.groupBy(*keys).agg(F.min(v).alias("_bmin"), F.max(v).alias("_bmax"))
+    # Copies cannot change a minimum or maximum, so the block summary comes
+    # straight from the input with partial aggregation: only one small row
+    # per block and task is shuffled, not the rows themselves.
+    blocks = blocked.groupBy(*keys).agg(F.min(v).alias("_bmin"), F.max(v).alias("_bmax"))
     before = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select(*keys, F.min("_bmin").over(before).alias("_pmin"),
                            F.max("_bmax").over(before).alias("_pmax"))

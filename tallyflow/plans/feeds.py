@@ -106,11 +106,14 @@ def numbered(df: DataFrame, order: str, by: list[str], block: int = ex.DEFAULT_B
     """Number the rows of each group 0, 1, 2, ... by ``order`` (unique per group).
 
     Counts per block of ``order`` values are summed over earlier blocks, so a
-    hot group is numbered by many tasks, not one.
+    hot group is numbered by many tasks, not one. The block counts are taken
+    from the input itself (distinct ``order`` values), which shuffles only
+    small (group, block, order) tuples.
     """
     keys = by + ["_block"]
-    rows = df.withColumn("_block", F.floor(F.col(order) / F.lit(block))).repartition(*keys)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    rows = blocked.repartition(*keys)
+    counts = blocked.groupBy(*keys).agg(F.count_distinct(order).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*keys).orderBy(order)
