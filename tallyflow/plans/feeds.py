@@ -102,17 +102,20 @@ def interval_extremes(spark: SparkSession, data_dir: str, interval: str = "1 hou
 
 
 def numbered(df: DataFrame, order: str, by: list[str], block: int = ex.DEFAULT_BLOCK,
-             out: str = "number") -> DataFrame:
+             out: str = "number", distinct: bool = False) -> DataFrame:
     """Number the rows of each group 0, 1, 2, ... by ``order`` (unique per group).
 
     Counts per block of ``order`` values are summed over earlier blocks, so a
     hot group is numbered by many tasks, not one. The block counts are taken
     from the input itself (distinct ``order`` values), which shuffles only
-    small (group, block, order) tuples.
+    small (group, block, order) tuples. With ``distinct`` repeated (group,
+    order) rows, which must be identical copies, are numbered once.
     """
     keys = by + ["_block"]
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
     rows = blocked.repartition(*keys)
+    if distinct:
+        rows = rows.dropDuplicates(keys + [order])
     counts = blocked.groupBy(*keys).agg(F.count_distinct(order).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -126,10 +129,9 @@ def pack_messages(spark: SparkSession, data_dir: str, chunk: int = 1000) -> Data
     """Each connection's values, in seq order, as JSON vector messages of at
     most ``chunk`` values: (conn_id, chunk, body)."""
     from tallyflow.operators.messages import pack_vectors
-    values = (_values(spark, data_dir).select("conn_id", "seq", "raw")
-              .dropDuplicates(FEED_KEY))
-    values = feed_values(values).withColumn("value", positive_zero("value"))
-    rows = numbered(values, "seq", ["conn_id"])
+    values = feed_values(read_table(spark, data_dir, FEED).select("conn_id", "seq", "raw"))
+    values = values.withColumn("value", positive_zero("value"))
+    rows = numbered(values, "seq", ["conn_id"], distinct=True)
     return pack_vectors(rows, ["conn_id"], "number", "value", chunk)
 
 
