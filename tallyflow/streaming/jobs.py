@@ -163,7 +163,9 @@ def late_interval_counters(spark: SparkSession, data_dir: str, run_dir: str | No
     """Interval counters in append mode: each interval is emitted once, after
     the watermark (latest event time minus ``delay``) passes its end; records
     arriving behind the watermark are dropped, and so are redelivered copies
-    seen within it. Intervals still open when the input ends are not emitted."""
+    seen within it. With de-duplication and aggregation chained, Spark judges
+    a record late against the watermark of the previous micro-batch.
+    Intervals still open when the input ends are not emitted."""
     run = _run_dir(spark, run_dir, "late_interval_counters")
     records = (stream_table(spark, data_dir, "line_records", max_files_per_trigger)
                .withWatermark("timestamp", delay)

@@ -209,3 +209,32 @@ def test_live_snapshots_on_a_file_stream(spark, tmp_path):
     counts.processAllAvailable()
     counts.stop()
     assert ("spark", 2) in seen[max(seen)]
+
+
+def test_late_record_behind_the_watermark_is_dropped(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up log records for the test, in three files read one per
+    # micro-batch. The last record is behind the watermark the earlier
+    # batches set, so it is dropped. Spark judges a record late against the
+    # watermark of the previous micro-batch, hence the middle file.
+    schema = ("topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int, key binary, value binary")
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    files = {
+        "a": [("t", 0, 0, t0 + dt.timedelta(seconds=1), 0, None, b"Spark spark stream"),
+              ("t", 0, 1, t0 + dt.timedelta(seconds=60), 0, None, b"x")],
+        "b": [("t", 0, 2, t0 + dt.timedelta(seconds=90), 0, None, b"y")],
+        "c": [("t", 0, 3, t0 + dt.timedelta(seconds=2), 0, None, b"python")],
+    }
+    folder = tmp_path / "data" / "line_records.parquet"
+    for sub, rows in files.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / sub))
+        for name in os.listdir(tmp_path / sub):
+            if name.endswith(".parquet"):
+                folder.mkdir(parents=True, exist_ok=True)
+                os.link(tmp_path / sub / name, folder / f"{sub}-{name}")
+    got = jobs.late_interval_counters(spark, str(tmp_path / "data"), run_dir=str(tmp_path / "run"),
+                                      max_files_per_trigger=1, interval="10 seconds", delay="5 seconds")
+    rows = sorted((r.window_start, r.total, r.p) for r in got.collect())
+    assert rows[0] == (dt.datetime(2024, 1, 1, 0, 0, 0), 3, 0)
