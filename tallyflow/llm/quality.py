@@ -86,7 +86,8 @@ class QualityNet:
                 flush()
                 waiting = 0
         flush()
-        return 1 / (1 + np.exp(-(top @ self.w["out"] + self.w["out_0"]).astype(np.float64)))
+        odds = (top @ self.w["out"] + self.w["out_0"]).astype(np.float64)
+        return np.round(1 / (1 + np.exp(-odds)), 5)     # beyond that, the rounding depends on what shares a batch
 
     def fit(self, texts: list[str], labels: np.ndarray, seed: int = 7, rate: float = 4e-3) -> QualityNet:
         """Train with Adam on chunks drawn from each document anew in every epoch."""

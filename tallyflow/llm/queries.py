@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import byte_bpe, exact_dedup, language_id, quality, sharding, simhash
+from tallyflow.llm import byte_bpe, decontamination, exact_dedup, language_id, quality, sharding, simhash
 from tallyflow.llm.boilerplate_lines import remove_shared_lines
+from tallyflow.llm.page_text import extract_main_text
 from tallyflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -20,6 +21,11 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
 def cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that ten or more sources share."""
     return remove_shared_lines(read_table(spark, data_dir, "documents"))
@@ -46,6 +52,12 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityNet:
     return quality.train_quality(docs.where(~_held_out(5, 0)).join(labels, "doc_id"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains, give or take a few edits."""
+    return decontamination.find_benchmark_items(read_table(spark, data_dir, "documents"),
+                                                read_table(spark, data_dir, "benchmark"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document and whether it counts as good."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(5, 0).alias("held_out"), "text")
