@@ -210,14 +210,20 @@ class LanguageModels:
 
 
 def train_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels:
-    """Fit one model per value of ``lang`` on at most ``sample`` documents each, drawn by hash.
+    """Fit one model per value of ``lang`` on at most ``sample`` documents each, drawn by hash of the doc_id.
 
-    labelled: text and lang; rows with a null lang are ignored.
+    labelled: doc_id, text and lang; rows with a null lang or doc_id are
+    ignored. The draw reads no texts, so that just the drawn ones travel.
     """
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    known = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL")
     languages = [r.lang for r in known.select("lang").distinct().orderBy("lang").collect()]
-    return LanguageModels({lang: [r.text for r in known.where(F.col("lang") == lang).select("text")
-                                  .orderBy(F.xxhash64("text")).limit(sample).collect()] for lang in languages})
+    texts: dict[str, list[str]] = {lang: [] for lang in languages}
+    for lang in languages:
+        own = known.where(F.col("lang") == lang)
+        drawn = own.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+        rows = own.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").limit(2 * sample).collect()
+        texts[lang] = [r.text for r in sorted(rows, key=lambda r: (r.doc_id, r.text or ""))]
+    return LanguageModels(texts)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -140,15 +140,18 @@ class QualityNet:
         return g
 
 
-def train_quality(labelled: DataFrame, sample: int = SAMPLE) -> QualityNet:
-    """Fit a network on at most ``sample`` documents of each label, drawn by hash.
+def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityNet:
+    """Fit a network on at most ``sample`` documents of each label, drawn by hash of the doc_id.
 
-    labelled: text and quality (1 good, 0 bad; rows with a null label are
-    ignored). With no labelled rows the network is left untrained.
+    docs: doc_id and text; labels: doc_id and quality (1 good, 0 bad; rows
+    with a null label are ignored). The draw reads labels only, so that just
+    the drawn texts travel. Without labelled rows the network is left untrained.
     """
-    order = F.xxhash64("text")
-    rows = [r for label in (0, 1) for r in labelled.where(F.col("quality") == label)
-            .select("text", "quality").orderBy(order).limit(sample).collect()]
+    drawn = [labels.where(F.col("quality") == label).select("doc_id", "quality").distinct()
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+            .limit(4 * sample).collect())
+    rows.sort(key=lambda r: (r.doc_id, r.text or "", r.quality))
     net = QualityNet()
     return net.fit([r.text for r in rows], np.array([r.quality for r in rows])) if rows else net
 

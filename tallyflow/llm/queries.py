@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.llm import byte_bpe, decontamination, exact_dedup, language_id, quality, sharding, simhash
 from tallyflow.llm.boilerplate_lines import remove_shared_lines
 from tallyflow.llm.page_text import extract_main_text
+from tallyflow.llm.repeated_passages import remove_repeated_passages
 from tallyflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -47,9 +48,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityNet:
     """The quality network fitted on labelled documents, with a fifth of the documents held out."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    return quality.train_quality(docs.where(~_held_out(5, 0)).join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(5, 0))
+    return quality.train_quality(read_table(spark, data_dir, "documents"), labels)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"), carry=["doc_id"])
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it earlier documents already have, and a digest of the rest."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in one of eight shards, and its shard once there are nine."""
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"))

@@ -55,13 +55,13 @@ def test_quality_of_held_out_texts(spark):
         good = rng.random() < 0.6
         words = prose(rng, rng.choice(list(SYLLABLES)), rng.randrange(20, 300))
         rows.append((i, words if good else words.upper().replace(" ", "!!! "), int(good)))
-    net = train_quality(spark.createDataFrame(rows[:350] + [(1, None, 0), (2, "x", None)],
-                                              "doc_id long, text string, quality int"))
+    known = spark.createDataFrame(rows[:350] + [(901, None, 0), (902, "x", None)], "doc_id long, text string, quality int")
+    net = train_quality(known.drop("quality"), known.drop("text"))
     odd = [(1, None, 1), (2, "", 1), (None, "x" * 200_000, 1)]
     found = score_quality(spark.createDataFrame(rows[350:] + odd, "doc_id long, text string, score int"), net).collect()
     assert sum((r.score >= 0.5) == bool(y) for r, (_, _, y) in zip(found, rows[350:])) >= 145
     assert all(0 <= r.score <= 1 for r in found) and found[150].score == found[151].score
-    assert train_quality(spark.createDataFrame([], "text string, quality int")).scores(["a"]).shape == (1,)
+    assert train_quality(known.drop("quality"), known.drop("text").limit(0)).scores(["a"]).shape == (1,)
 
 
 @pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 256, 257, 1000])
