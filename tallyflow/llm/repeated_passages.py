@@ -19,9 +19,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A gram has 9 to 16 bytes.
 WINDOW, GRAM = 50, 12
 #: Text that one task sorts at once, and text whose suffixes one bucket gathers, in bytes.
-RUN_BYTES, BUCKET_BYTES = 6_000_000, 12_000_000
+RUN_BYTES, BUCKET_BYTES = 4_000_000, 12_000_000
 PLACE_BITS = 24
 NO_ID = 2 ** 63 - 1
 
@@ -36,16 +37,14 @@ def window_suffixes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     """
     if len(data) < WINDOW:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    hashed = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    size, grown = 1, {1: hashed}
-    while 2 * size <= GRAM:                             # hashes of 2, 4, 8 and 16 bytes from hashes of halves
-        half = grown[size]
-        grown[2 * size] = (half[:-size] ^ (half[:-size] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + half[size:]
-        size *= 2
-    tail = grown[GRAM - size][size:]
-    gram = (grown[size][:len(tail)] ^ (grown[size][:len(tail)] >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + tail
+    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8")[:, 0]
+    gram = eight[:-(GRAM - 8)] * np.uint64(0x9E3779B97F4A7C15)
+    gram ^= gram >> np.uint64(32)
+    gram += eight[GRAM - 8:]                            # the last eight bytes of the gram overlap the first
+    gram *= np.uint64(0xD6E8FEB86659FD93)
     gram ^= gram >> np.uint64(32)
     gram *= np.uint64(0xD6E8FEB86659FD93)
+    del eight
     low = np.uint64((1 << PLACE_BITS) - 1)
     least = (gram & ~low) | np.arange(len(gram), dtype=np.uint64)
     span, size = WINDOW - GRAM + 1, 1
@@ -79,7 +78,7 @@ def front_code(run: list[Suffix]) -> bytes:
              b"".join(r[1] for r in run), docs.tobytes(), doc.astype(np.uint32).tobytes(),
              places.astype(np.int64 if wide else np.uint32).tobytes()]
     head = np.array([len(run), wide, *map(len, parts)], np.int64).tobytes()
-    return zstandard.ZstdCompressor(level=3).compress(head + b"".join(parts))
+    return zstandard.ZstdCompressor(level=6).compress(head + b"".join(parts))
 
 
 def decoded(blob: bytes) -> Iterator[tuple[int, Suffix]]:
@@ -151,9 +150,15 @@ def merged(runs: list[Iterator[tuple[int, Suffix]]]) -> Iterator[tuple[int, Suff
 def repeated_windows(group: list[Suffix]) -> Iterator[tuple[int, int, int]]:
     """(document, begin, end) of what a smaller document has too, among suffixes that start with one gram."""
     least: dict[bytes, int] = {}
+    first = min(doc for _, _, doc, _ in group)
+    if all(doc == first for _, _, doc, _ in group):
+        return
     for suffix, left, doc, _ in group:
         whole = left + suffix
         least[whole] = min(doc, least.get(whole, NO_ID))
+    if len(least) == 1:
+        yield from ((doc, place - len(left), place + len(suffix)) for suffix, left, doc, place in group if doc != first)
+        return
     owner: dict[bytes, int] = {}
     for whole, doc in least.items():
         for i in range(len(whole) - WINDOW + 1):
@@ -174,6 +179,40 @@ def repeated_windows(group: list[Suffix]) -> Iterator[tuple[int, int, int]]:
             yield doc, begin + start, begin + end
 
 
+def could_repeat(group: list[Suffix], ahead: int) -> bool:
+    """Whether two of a group may share a window, if they share up to ``ahead`` bytes from the gram on."""
+    lefts = sorted([left[::-1] for _, left, _, _ in group])
+    for a, b in zip(lefts, lefts[1:]):
+        n, most = 0, min(len(a), len(b))
+        while n < most and a[n] == b[n]:
+            n += 1
+        if ahead + n >= WINDOW:
+            return True
+    return False
+
+
+def repeats_in_order(suffixes: Iterator[tuple[int, Suffix]]) -> Iterator[tuple[int, int, int]]:
+    """``repeated_windows`` of each run of suffixes that share a gram."""
+    group: list[Suffix] = []
+    ahead = 0                                           # the longest shared prefix
+    for shared, suffix in suffixes:
+        if shared < GRAM:
+            if len(group) > 1 and could_repeat(group, ahead):
+                yield from repeated_windows(group)
+            group, ahead = [], 0
+        else:
+            ahead = max(ahead, shared)
+        group.append(suffix)
+    if len(group) > 1:
+        yield from repeated_windows(group)
+
+
+def packed(ranges: list[tuple[int, int, int]]) -> np.ndarray:
+    """(document, range) of each (document, begin, end)."""
+    rows = np.array(ranges, np.int64).reshape(-1, 3)
+    return np.stack([rows[:, 0], rows[:, 1] * 256 + rows[:, 2] - rows[:, 1]], axis=1)
+
+
 def _sorted_runs(texts: list[tuple[int, int, bytes]], buckets: int) -> Iterator[tuple[int, bytes, list[tuple[int, int, int]]]]:
     """Front-coded runs of some texts by bucket, and what repeats a smaller document of the same run.
 
@@ -226,8 +265,9 @@ def _pieces(docs: Iterator[tuple[int, bytes]]) -> Iterator[list[tuple[int, int,
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """Byte ranges (doc_id, begin, end) covered by windows that a document with a smaller id has too.
+    """Byte ranges (doc_id, range) covered by windows that a document with a smaller id has too.
 
+    A range is its begin times 256 plus its length.
     docs: doc_id (long; null comes after all others) and raw (binary).
     """
     total = docs.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
@@ -238,27 +278,17 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 for i, t in zip(b.column("doc_id").to_pylist(), b.column("raw").to_pylist()))
         for group in _pieces(rows):
             for bucket, run, repeats in _sorted_runs(group, buckets):
-                local = np.array(repeats, np.int64).tobytes()
+                local = packed(repeats).tobytes()
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int64()), "run": pa.array([run]),
                                                   "repeats": pa.array([local])})
 
     def combine(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        out = [np.frombuffer(r, np.int64).reshape(-1, 3) for r in frame["repeats"]]
-        found: list[tuple[int, int, int]] = []
-        group: list[Suffix] = []
-        for shared, suffix in merged([decoded(r) for r in frame["run"]]):
-            if shared < GRAM:
-                if len(group) > 1:
-                    found.extend(repeated_windows(group))
-                group = []
-            group.append(suffix)
-        if len(group) > 1:
-            found.extend(repeated_windows(group))
-        rows = np.concatenate([*out, np.array(found, np.int64).reshape(-1, 3)])
-        return pd.DataFrame(rows, columns=["doc_id", "begin", "end"])
+        out = [np.frombuffer(r, np.int64).reshape(-1, 2) for r in frame["repeats"]]
+        found = list(repeats_in_order(merged([decoded(r) for r in frame["run"]])))
+        return pd.DataFrame(np.concatenate([*out, packed(found)]), columns=["doc_id", "range"])
 
     return (docs.select("doc_id", "raw").mapInArrow(runs, "bucket long, run binary, repeats binary")
-            .groupBy("bucket").applyInPandas(combine, "doc_id long, begin long, end long"))
+            .groupBy("bucket").applyInPandas(combine, "doc_id long, range long"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -274,7 +304,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     raw = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
     ranges = (find_repeats(raw).groupBy(F.col("doc_id").alias("of"))
-              .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")))
+              .agg(F.sort_array(F.collect_set("range")).alias("ranges")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,7 +312,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             for text, found in zip(batch.column("raw"), batch.column("ranges")):
                 text, kept, at, spans = text.as_py(), [], 0, 0
                 for r in found.as_py() or ():
-                    begin, end = min(r["begin"], len(text)), min(r["end"], len(text))
+                    begin, end = min(r >> 8, len(text)), min((r >> 8) + (r & 255), len(text))
                     if begin > at or (begin == at == 0 and end > 0 and not spans):
                         kept.append(text[at:begin])
                         spans += end > begin

@@ -48,16 +48,12 @@ def test_pieces_and_many_small_runs(monkeypatch):
         for _, run, repeats in rp._sorted_runs(group, 1):
             runs.append(run)
             found.update(repeats)
-    before, group = b"", []
-    for shared, suffix in rp.merged([rp.decoded(r) for r in runs]):
-        assert before <= suffix[0] and suffix[0][:shared] == before[:shared]
-        assert suffix[0][shared:shared + 1] != before[shared:shared + 1] or len(before) == len(suffix[0]) == shared
-        if shared < rp.GRAM:
-            found.update(rp.repeated_windows(group))
-            group = []
-        before = suffix[0]
-        group.append(suffix)
-    found.update(rp.repeated_windows(group))
+    before, in_order = b"", list(rp.merged([rp.decoded(r) for r in runs]))
+    for shared, (suffix, *_) in in_order:
+        assert before <= suffix and suffix[:shared] == before[:shared]
+        assert suffix == before or suffix[shared:shared + 1] != before[shared:shared + 1]
+        before = suffix
+    found.update(rp.repeats_in_order(iter(in_order)))
     gone = {i: bytearray(len(t)) for i, t in rows}
     for doc, begin, end in found:
         gone[doc][begin:end] = b"\1" * (end - begin)
