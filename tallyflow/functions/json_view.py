@@ -269,33 +269,43 @@ def _first_wins(pairs):
 _CANON_DECODER = json.JSONDecoder(parse_constant=_reject_constant, object_pairs_hook=_first_wins)
 
 
-def _skeleton(v, nums: list) -> str:
-    if v is None:
-        return "null"
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if isinstance(v, dict):
-        return "{" + ",".join(json.dumps(k) + ":" + _skeleton(v[k], nums) for k in sorted(v)) + "}"
-    if isinstance(v, list):
-        return "[" + ",".join(_skeleton(x, nums) for x in v) + "]"
-    if isinstance(v, str):
-        return json.dumps(v)
-    nums.append(_as_double(v))
-    return "#"
+def _skeleton(value, nums: list) -> str:
+    """The document with sorted keys and ``#`` for each number, which go to ``nums`` in order."""
+    out, todo = [], [value]
+    while todo:
+        v = todo.pop()
+        if isinstance(v, bytes):                        # punctuation put aside below
+            out.append(v.decode())
+        elif isinstance(v, dict):
+            todo.append(b"}")
+            for i, k in enumerate(sorted(v, reverse=True), 1):
+                todo += [v[k], (("," if i < len(v) else "") + json.dumps(k) + ":").encode()]
+            out.append("{")
+        elif isinstance(v, list):
+            todo.append(b"]")
+            for i, x in enumerate(reversed(v), 1):
+                todo += [x, b"," if i < len(v) else b""]
+            out.append("[")
+        elif v is None or isinstance(v, (bool, str)):
+            out.append(json.dumps(v))
+        else:
+            nums.append(_as_double(v))
+            out.append("#")
+    return "".join(out)
 
 
 def canonical_of(text):
-    """(valid, skeleton, nums) of one document."""
+    """(valid, skeleton, nums) of one document; fails on one too deep to parse."""
     if text is None:
         return {"valid": False, "skeleton": None, "nums": None}
     try:
         value, _ = _CANON_DECODER.raw_decode(text, _skip(text, 0))
-        nums: list = []
-        return {"valid": True, "skeleton": _skeleton(value, nums), "nums": nums}
-    except (ValueError, RecursionError):
+    except ValueError:
         return {"valid": False, "skeleton": None, "nums": None}
+    except RecursionError as e:
+        raise ValueError(f"a JSON document of {len(text)} characters is nested too deeply to compare") from e
+    nums: list = []
+    return {"valid": True, "skeleton": _skeleton(value, nums), "nums": nums}
 
 
 @F.pandas_udf(CANONICAL_TYPE)

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyflow.operators.joins import broadcast_if_small
-
 BINDING_COLUMNS = ["queue", "exchange", "binding_key"]
 
 
@@ -18,16 +16,14 @@ def distinct_bindings(bindings: DataFrame) -> DataFrame:
     return bindings.select(*BINDING_COLUMNS).distinct()
 
 
-def route(messages: DataFrame, bindings: DataFrame, check_size: bool = True) -> DataFrame:
+def route(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     """One row per delivery: the message's columns plus ``queue``.
 
-    ``messages`` must hold one row per ``msg_id``. The bindings side is
-    broadcast when its measured size allows, which also spreads a hot routing
-    key over every task; otherwise it is a shuffle join that AQE can split.
+    ``messages`` must hold one row per ``msg_id``. Spark broadcasts the
+    bindings when they are below its size threshold, which also spreads a hot
+    routing key over every task; otherwise it is a shuffle join that AQE can split.
     """
     b = distinct_bindings(bindings)
-    if check_size:
-        b = broadcast_if_small(b)
     cond = [messages["exchange"] == b["exchange"], messages["routing_key"] == b["binding_key"]]
     return messages.join(b, cond, "inner").select(b["queue"], *[messages[c] for c in messages.columns])
 

@@ -117,8 +117,7 @@ def decode_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
         decode_utf8("value").alias("line"), is_valid_utf8("value").alias("valid_utf8"),
         F.when(~is_valid_utf8("value"), F.col("value")).alias("raw"))
     decoded.write.mode("errorifexists").partitionBy("valid_utf8").parquet(out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "ts", "line",
-                                          F.col("valid_utf8").cast("boolean").alias("valid_utf8"))
+    return spark.read.schema(decoded.schema).parquet(out).select("topic", "partition", "offset", "ts", "line", "valid_utf8")
 
 
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def validate_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.when(F.col("error").isNotNull(), F.col("body")).alias("body"),
         F.when(F.col("error").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"))
     checked.write.mode("errorifexists").partitionBy("status").parquet(out)
-    return spark.read.parquet(out).select("msg_id", "exchange", "routing_key", "error")
+    return spark.read.schema(checked.schema).parquet(out).select("msg_id", "exchange", "routing_key", "error")
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,16 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the folder set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a local
-    temporary folder: on a cluster that folder would not survive the loss of
-    the machine that wrote it.
+    ``SparkContext.setCheckpointDir``). A session on one machine (a
+    ``local`` master) that has neither gets a temporary folder of its own; on
+    a cluster such a folder would not survive the loss of the machine that
+    wrote it, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; its own
-        # temporary folder is as durable as the session itself.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:

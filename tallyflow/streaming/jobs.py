@@ -18,7 +18,7 @@ from tallyflow.functions.common import positive_zero
 from tallyflow.functions.numbers import parse_number
 from tallyflow.operators import messages as msg
 from tallyflow.operators import words as w
-from tallyflow.operators.extremes import vector_extremes
+from tallyflow.operators.extremes import array_extremes, record_values, vector_extremes
 from tallyflow.operators.routing import distinct_bindings
 from tallyflow.plans.frames import decode_frames, running_over_frames
 from tallyflow.plans.messages import report_extremes
@@ -26,31 +26,21 @@ from tallyflow.session import run_folder
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming import sinks
 from tallyflow.streaming.runner import run_available
-from tallyflow.streaming.state import record_values_stream
 
 
 def _run_dir(spark: SparkSession, run_dir: str | None, name: str) -> str:
     return run_dir.rstrip("/") if run_dir else run_folder(spark, name)
 
 
-def _log_words(spark, data_dir, max_files, keep=(), copy_delay=None):
+def _log_words(spark, data_dir, max_files, keep=()):
     """Folded words of the log stream, each record identity counted once.
 
-    By default every identity seen stays in state, so a copy arriving in any
-    later micro-batch is dropped. With ``copy_delay`` (for example
-    ``"2 hours"``) identities are forgotten once the event-time watermark has
-    passed them by that delay, which bounds the state; records arriving
-    behind the watermark are then dropped as late, so the delay must cover
-    both redelivery and lateness.
+    Every identity seen stays in state, so a copy arriving in any later
+    micro-batch is dropped and no late record is lost.
     """
     records = stream_table(spark, data_dir, "line_records", max_files).select(
         *w.LOG_IDENTITY, "timestamp", "key", "value")
-    if copy_delay:
-        records = (records.withWatermark("timestamp", copy_delay)
-                   .dropDuplicatesWithinWatermark(list(w.LOG_IDENTITY)))
-        lines = w.decode_log(records, deduplicate=False)
-    else:
-        lines = w.decode_log(records)
+    lines = w.decode_log(records)
     return w.folded_words(lines, keep=keep)
 
 
@@ -79,14 +69,14 @@ def socket_word_count(spark: SparkSession, data_dir: str, run_dir: str | None =
 
 
 def log_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                   max_files_per_trigger: int | None = None, copy_delay: str | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Case-insensitive word counts over the message log since start-up.
 
     Records are counted once per (topic, partition, offset) even when a copy
     arrives in a later micro-batch (the identities seen are kept in state).
     """
     run = _run_dir(spark, run_dir, "log_word_count")
-    counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger, copy_delay=copy_delay))
+    counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger))
     run_available(counts, f"{run}/checkpoint", "complete", _snapshot_sink(f"{run}/counts"))
     return sinks.snapshot(spark, f"{run}/counts", WORD_COUNT)
 
@@ -96,11 +86,11 @@ COUNTERS_TEXT = T.StructType([T.StructField(n, T.StringType()) for n in COUNTER_
 
 
 def log_word_counters(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                      max_files_per_trigger: int | None = None, copy_delay: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The seven cumulative counters, from one read of the log in one query,
     so they always describe the same input."""
     run = _run_dir(spark, run_dir, "log_word_counters")
-    words = _log_words(spark, data_dir, max_files_per_trigger, copy_delay=copy_delay)
+    words = _log_words(spark, data_dir, max_files_per_trigger)
     counters = w.counters_as_text(w.word_counters(words), COUNTER_NAMES)
     run_available(counters, f"{run}/checkpoint", "complete", _snapshot_sink(f"{run}/counters"))
     result = sinks.snapshot(spark, f"{run}/counters", COUNTERS_TEXT)
@@ -178,13 +168,12 @@ def late_interval_counters(spark: SparkSession, data_dir: str, run_dir: str | No
 
 
 def word_count_table_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            max_files_per_trigger: int | None = None,
-                            copy_delay: str | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """A word-count table kept current by writing, per micro-batch, only the
     words whose count changed (update mode). The table is the newest row per
     word; replaying a micro-batch rewrites its own epoch with the same rows."""
     run = _run_dir(spark, run_dir, "word_count_table_upsert")
-    counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger, copy_delay=copy_delay))
+    counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger))
     run_available(counts, f"{run}/checkpoint", "update", _changelog_sink(f"{run}/word_table"))
     return sinks.latest_by_key(spark, f"{run}/word_table", WORD_COUNT, ["word"])
 
@@ -236,24 +225,24 @@ def interval_extremes(spark: SparkSession, data_dir: str, run_dir: str | None =
     return sinks.latest_by_key(spark, f"{run}/changes", INTERVAL_EXTREMES, ["conn_id", "window_start"])
 
 
-RECORDS = T.StructType([T.StructField("conn_id", T.StringType()),
-                        T.StructField("seq", T.LongType()),
-                        T.StructField("value", T.FloatType()),
-                        T.StructField("is_min", T.BooleanType()),
-                        T.StructField("is_max", T.BooleanType())])
+FEED_VALUES = T.StructType([T.StructField("conn_id", T.StringType()),
+                            T.StructField("seq", T.LongType()),
+                            T.StructField("value", T.FloatType())])
 
 
 def value_feed_records(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The value server's replies: per connection, each value that sets or
-    ties its running min or max. Each connection's extremes are kept in
-    state across micro-batches; values must arrive in seq order per
-    connection for the stream to equal the batch answer."""
+    ties its running min or max. Each micro-batch appends its parsed values to
+    a durable table and the replies follow from that table, so a value that
+    arrives late takes its place in ``seq`` order and no state is kept."""
     run = _run_dir(spark, run_dir, "value_feed_records")
-    values = _feed_values(spark, data_dir, max_files_per_trigger).select("conn_id", "seq", "value")
-    records = record_values_stream(values, "conn_id", "seq", "value")
-    run_available(records, f"{run}/checkpoint", "append", _changelog_sink(f"{run}/records"))
-    return sinks.all_rows(spark, f"{run}/records", RECORDS)
+    values = (stream_table(spark, data_dir, "reading_feed", max_files_per_trigger)
+              .select("conn_id", "seq", parse_number("raw").alias("value")))
+    run_available(values, f"{run}/checkpoint", "append", _changelog_sink(f"{run}/values"))
+    records = record_values(sinks.all_rows(spark, f"{run}/values", FEED_VALUES), "value", "seq", ["conn_id"],
+                            distinct_on=["conn_id", "seq"])
+    return records.select("conn_id", "seq", "value", "is_min", "is_max")
 
 
 def _messages(spark, data_dir, max_files):
@@ -336,59 +325,38 @@ def stream_route_messages(spark: SparkSession, data_dir: str, run_dir: str | Non
                                                   messages["published_at"], messages["body"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_epoch(batch, f"{run}/deliveries", batch_id, partition_by=["queue"])
+        # The folders carry a prefixed copy, since a folder name would not keep the type or an empty name.
+        sinks.write_epoch(batch.withColumn("to_queue", F.concat(F.lit("q:"), "queue")), f"{run}/deliveries",
+                          batch_id, partition_by=["to_queue"])
 
     run_available(routed, f"{run}/checkpoint", "append", on_batch)
     return sinks.all_rows(spark, f"{run}/deliveries", DELIVERY)
 
 
-FRAME_SERVICE = T.StructType([T.StructField("frame_id", T.LongType()),
-                              T.StructField("n", T.IntegerType()),
-                              T.StructField("min_value", T.FloatType()),
-                              T.StructField("max_value", T.FloatType()),
-                              T.StructField("run_min", T.FloatType()),
-                              T.StructField("run_max", T.FloatType())])
-CARRY = T.StructType([T.StructField("run_min", T.FloatType()),
-                      T.StructField("run_max", T.FloatType())])
+CHECKED_FRAMES = T.StructType([T.StructField("frame_id", T.LongType()),
+                               T.StructField("client", T.StringType()),
+                               T.StructField("sent_at", T.TimestampType()),
+                               T.StructField("n", T.IntegerType()),
+                               T.StructField("min_value", T.FloatType()),
+                               T.StructField("max_value", T.FloatType()),
+                               T.StructField("reason", T.StringType()),
+                               T.StructField("byte_len", T.IntegerType())])
 
 
 def frame_extremes_service(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                            max_files_per_trigger: int | None = None,
                            bucket: str = "1 hour") -> DataFrame:
     """Decode frames as they arrive: per good frame its extremes and the
-    running extremes over all good frames so far; bad frames go to a
-    quarantine with their reason. The running values carried between
-    micro-batches are stored per epoch, so a replayed batch starts from the
-    same carry."""
-    from tallyflow.operators.extremes import array_extremes
+    running extremes over all good frames up to it. Each micro-batch decodes
+    its frames once and appends one small row per frame, with the reason for
+    bad ones; the running values follow from that table, so a frame that
+    arrives late takes its place in ``sent_at`` order."""
     run = _run_dir(spark, run_dir, "frame_extremes_service")
     frames = stream_table(spark, data_dir, "vector_frames", max_files_per_trigger)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_frames(batch.select("frame_id", "client", "frame_len", "content", "sent_at"))
-        sinks.write_epoch(decoded.where(F.col("error").isNotNull())
-                          .select("frame_id", "client", F.col("error").alias("reason"),
-                                  F.octet_length("content").alias("byte_len")),
-                          f"{run}/quarantine", batch_id)
-        n, lo, hi = array_extremes("vector")
-        per_frame = decoded.where(F.col("error").isNull()).select(
-            "frame_id", "sent_at", n.alias("n"), lo.alias("min_value"), hi.alias("max_value"))
-        running = running_over_frames(per_frame, bucket)
-        prev = sinks.epoch_before(spark, f"{run}/carry", batch_id)
-        if prev is not None:
-            carry = spark.read.schema(CARRY).parquet(sinks.epoch_folder(spark, f"{run}/carry", prev)).first()
-            running = (running
-                       .withColumn("run_min", positive_zero(F.least("run_min", F.lit(carry.run_min).cast("float"))))
-                       .withColumn("run_max", positive_zero(F.greatest("run_max", F.lit(carry.run_max).cast("float")))))
-        out = f"{run}/frames"
-        sinks.write_epoch(running.select(*FRAME_SERVICE.names), out, batch_id)
-        written = spark.read.schema(FRAME_SERVICE).parquet(sinks.epoch_folder(spark, out, batch_id))
-        carry_now = written.agg(F.min("run_min").alias("run_min"), F.max("run_max").alias("run_max"))
-        if prev is not None:
-            carry_now = carry_now.select(
-                F.least("run_min", F.lit(carry.run_min).cast("float")).alias("run_min"),
-                F.greatest("run_max", F.lit(carry.run_max).cast("float")).alias("run_max"))
-        sinks.write_epoch(carry_now.coalesce(1), f"{run}/carry", batch_id)
-
-    run_available(frames, f"{run}/checkpoint", "append", on_batch)
-    return sinks.all_rows(spark, f"{run}/frames", FRAME_SERVICE)
+    n, lo, hi = array_extremes("vector")
+    checked = decode_frames(frames.select("frame_id", "client", "frame_len", "content", "sent_at")).select(
+        "frame_id", "client", "sent_at", n.cast("int").alias("n"), lo.alias("min_value"), hi.alias("max_value"),
+        F.col("error").alias("reason"), F.octet_length("content").alias("byte_len"))
+    run_available(checked, f"{run}/checkpoint", "append", _changelog_sink(f"{run}/frames"))
+    good = sinks.all_rows(spark, f"{run}/frames", CHECKED_FRAMES).where("reason IS NULL")
+    return running_over_frames(good, bucket)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,7 +82,8 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
 def _read(spark: SparkSession, table: str, folders: list[str], schema: StructType) -> DataFrame:
     """The rows of the given committed attempt folders in one scan; the
     folder names add ``epoch`` (and ``attempt``) columns."""
-    return spark.read.option("basePath", table).parquet(*folders)
+    places = StructType([*schema.fields, StructField("epoch", LongType()), StructField("attempt", StringType())])
+    return spark.read.schema(places).option("basePath", table).parquet(*folders)
 
 
 def snapshot(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -92,11 +93,6 @@ def snapshot(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     return _read(spark, table, [done[max(done)]], schema).select(*schema.names)
 
 
-def epoch_before(spark: SparkSession, table: str, epoch: int) -> int | None:
-    earlier = [e for e in epochs(spark, table) if e < epoch]
-    return earlier[-1] if earlier else None
-
-
 def epoch_folder(spark: SparkSession, table: str, epoch: int) -> str:
     return _committed_attempts(spark, table)[epoch]
 

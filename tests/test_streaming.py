@@ -104,17 +104,22 @@ def test_feed_streams_across_batches(spark, staged):
     assert hourly == norm_set(brute.interval_extremes(src))
 
 
-def test_value_feed_records_in_seq_order_batches(spark, staged, tmp_path):
+def interleaved(table, folder, parts=3):
+    """Each file takes every third row, so that most rows arrive after later ones."""
+    folder.mkdir(exist_ok=True)
+    for i in range(parts):
+        rows = table.take(list(range(i, table.num_rows, parts)))
+        yield lambda rows=rows, i=i: pq.write_table(rows, folder / f"part-{i:03}.parquet")
+
+
+def test_value_feed_records_of_late_values_and_a_restart(spark, staged, tmp_path):
     src, dst, run = staged
-    table = pq.read_table(f"{src}/reading_feed.parquet").sort_by([("seq", "ascending")])
-    folder = tmp_path / "data" / "reading_feed.parquet"
-    folder.mkdir()
-    cut = table.num_rows // 2
-    pq.write_table(table.slice(0, cut), folder / "part-000.parquet")
-    first = as_set(jobs.value_feed_records(spark, dst, run_dir=run))
-    pq.write_table(table.slice(cut), folder / "part-001.parquet")
-    final = as_set(jobs.value_feed_records(spark, dst, run_dir=run))
-    assert first <= final
+    write = list(interleaved(pq.read_table(f"{src}/reading_feed.parquet"), tmp_path / "data" / "reading_feed.parquet"))
+    write[2]()
+    jobs.value_feed_records(spark, dst, run_dir=run)
+    write[0]()
+    write[1]()
+    final = as_set(jobs.value_feed_records(spark, dst, run_dir=run, max_files_per_trigger=1))
     assert final == brute.records(src)
 
 
@@ -126,7 +131,7 @@ def test_message_streams_across_batches(spark, staged):
     routed = as_set(jobs.stream_route_messages(spark, dst, run_dir=run + "-r", max_files_per_trigger=1))
     assert routed == norm_set((q, m, pub, body) for q, m, _, _, pub, body in brute.route(src))
     first = sinks.epoch_folder(spark, f"{run}-r/deliveries", 0)
-    assert any(name.startswith("queue=") for name in os.listdir(first.removeprefix("file:")))
+    assert any(name.startswith("to_queue=") for name in os.listdir(first.removeprefix("file:")))
     extremes = as_set(jobs.stream_message_extremes(spark, dst, run_dir=run + "-e", max_files_per_trigger=1))
     assert extremes == {(ex, rk, lo, hi) for ex, rk, _, _, lo, hi in brute.extremes_by_key(src)}
     quarantined = spark.read.parquet(f"{run}-e/quarantine").select("msg_id", "error")
@@ -136,19 +141,40 @@ def test_message_streams_across_batches(spark, staged):
     assert consumed == brute.consume(src)
 
 
-def test_frame_service_carries_running_extremes(spark, staged, tmp_path):
+def test_frame_service_of_late_frames_and_a_restart(spark, staged, tmp_path):
     src, dst, run = staged
-    table = pq.read_table(f"{src}/vector_frames.parquet").sort_by([("sent_at", "ascending"),
-                                                                   ("frame_id", "ascending")])
-    folder = tmp_path / "data" / "vector_frames.parquet"
-    folder.mkdir()
-    cut = table.num_rows // 2
-    pq.write_table(table.slice(0, cut), folder / "part-000.parquet")
-    pq.write_table(table.slice(cut), folder / "part-001.parquet")
+    write = list(interleaved(pq.read_table(f"{src}/vector_frames.parquet"), tmp_path / "data" / "vector_frames.parquet"))
+    write[1]()
+    jobs.frame_extremes_service(spark, dst, run_dir=run)
+    write[2]()
+    write[0]()
     got = as_set(jobs.frame_extremes_service(spark, dst, run_dir=run, max_files_per_trigger=1))
     assert got == brute.frame_service(src)
 
 
+def test_queue_names_come_back_unchanged(spark, tmp_path):
+    # Queues, bindings and messages made up for the test.
+    data = str(tmp_path / "data")
+    spark.createDataFrame([("001", "x", "a"), ("", "x", "a"), ("1", "x", "b")],
+                          "queue string, exchange string, binding_key string").write.parquet(f"{data}/queue_bindings.parquet")
+    rows = [(1, "x", "a", None, "one"), (2, "x", "b", None, "two"), (3, "x", "c", None, "none")]
+    schema = "msg_id long, exchange string, routing_key string, published_at timestamp, body string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{data}/vector_messages.parquet")
+    got = jobs.stream_route_messages(spark, data, run_dir=str(tmp_path / "run"))
+    assert {(r.queue, r.msg_id) for r in got.collect()} == {("001", 1), ("", 1), ("1", 2)}
+
+
+def test_tables_without_rows(spark, tmp_path, data_root):
+    from tallyflow.plans import logs, messages
+
+    for name in ("vector_messages", "line_records", "queue_bindings"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        spark.createDataFrame([], table.schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert messages.validate_messages(spark, str(tmp_path)).count() == 0
+    assert logs.decode_log_lines(spark, str(tmp_path)).count() == 0
+    assert jobs.stream_route_messages(spark, str(tmp_path)).count() == 0
+
+
 def test_publish_and_subscribe(spark, tmp_path):
     rows = [(0, "amq.direct", "a", "x"), (1, "amq.direct", "", "y"), (2, "amq.topic", "a", "z"),
             (3, "amq.direct", "A", "w")]
@@ -177,14 +203,6 @@ def test_kafka_record_projection(spark, data_root):
     assert lines.count() == records.count()
 
 
-def test_bounded_copy_state_gives_the_same_counts(spark, staged):
-    # The tables span one week, so a 30-day delay drops no record as late.
-    src, dst, run = staged
-    split_table(src, dst, "line_records", 3, 3)
-    got = as_set(jobs.log_word_count(spark, dst, run_dir=run, max_files_per_trigger=1, copy_delay="30 days"))
-    assert got == set(brute.log_word_count(src).items())
-
-
 def test_live_snapshots_on_a_file_stream(spark, tmp_path):
     from pyspark.sql import functions as F
 
