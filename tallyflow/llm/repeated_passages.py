@@ -10,7 +10,9 @@ compares known common prefix lengths first and bytes only beyond them.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,16 @@ NO_ID = 2 ** 63 - 1
 Suffix = tuple[bytes, bytes, int, int]
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles: it costs time with millions of tuples, and none are in cycles."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def window_suffixes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same smallest gram: first and last window, place and hash of the gram.
 
@@ -277,20 +289,30 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         rows = ((NO_ID if i is None else i, t) for b in batches
                 for i, t in zip(b.column("doc_id").to_pylist(), b.column("raw").to_pylist()))
         for group in _pieces(rows):
-            for bucket, run, repeats in _sorted_runs(group, buckets):
-                local = packed(repeats).tobytes()
+            with no_cycle_search():
+                found = [(b, run, packed(repeats).tobytes()) for b, run, repeats in _sorted_runs(group, buckets)]
+            for bucket, run, local in found:
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int64()), "run": pa.array([run]),
                                                   "repeats": pa.array([local])})
 
     def combine(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         out = [np.frombuffer(r, np.int64).reshape(-1, 2) for r in frame["repeats"]]
-        found = list(repeats_in_order(merged([decoded(r) for r in frame["run"]])))
+        with no_cycle_search():
+            found = list(repeats_in_order(merged([decoded(r) for r in frame["run"]])))
         return pd.DataFrame(np.concatenate([*out, packed(found)]), columns=["doc_id", "range"])
 
     return (docs.select("doc_id", "raw").mapInArrow(runs, "bucket long, run binary, repeats binary")
             .groupBy("bucket").applyInPandas(combine, "doc_id long, range long"))
 
 
+@F.arrow_udf("binary")
+def _compressed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts made small for the shuffle."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        yield pa.array([compress(t.as_py()) for t in batch], pa.binary())
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents without the bytes that earlier documents already have.
 
@@ -306,11 +328,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ranges = (find_repeats(raw).groupBy(F.col("doc_id").alias("of"))
               .agg(F.sort_array(F.collect_set("range")).alias("ranges")))
 
+    small = raw.select("doc_id", _compressed("raw").alias("small"))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-            for text, found in zip(batch.column("raw"), batch.column("ranges")):
-                text, kept, at, spans = text.as_py(), [], 0, 0
+            for text, found in zip(batch.column("small"), batch.column("ranges")):
+                text, kept, at, spans = expand(text.as_py()), [], 0, 0
                 for r in found.as_py() or ():
                     begin, end = min(r >> 8, len(text)), min((r >> 8) + (r & 255), len(text))
                     if begin > at or (begin == at == 0 and end > 0 and not spans):
@@ -326,5 +351,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 ["doc_id", *out])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return (raw.join(ranges, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left").select("doc_id", "raw", "ranges")
+    return (small.join(ranges, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left")
+            .select("doc_id", "small", "ranges")
             .mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
