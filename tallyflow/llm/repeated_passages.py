@@ -20,6 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 #: A gram has 9 to 16 bytes.
 WINDOW, GRAM = 50, 12
@@ -305,7 +306,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             .groupBy("bucket").applyInPandas(combine, "doc_id long, range long"))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _compressed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Texts made small for the shuffle."""
     compress = zstandard.ZstdCompressor(level=3).compress
