@@ -28,8 +28,3 @@ def nan_to_null(c) -> Column:
 def ascii_lower(c) -> Column:
     """Lower-case A-Z only; other characters, accented or not, stay as they are."""
     return F.translate(col_of(c), _UPPER, _LOWER)
-
-
-def ascii_lower_sql(expr: str) -> str:
-    """The same as ``ascii_lower`` for use inside SQL lambda expressions."""
-    return f"translate({expr}, '{_UPPER}', '{_LOWER}')"

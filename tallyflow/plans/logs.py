@@ -31,11 +31,6 @@ def _log_words(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     return w.folded_words(w.decode_log(records), keep=keep)
 
 
-def log_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case-insensitive word frequencies over the whole log (batch form)."""
-    return w.word_counts(_log_words(spark, data_dir))
-
-
 def log_word_count_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case-insensitive word frequencies per topic."""
     return w.word_counts(_log_words(spark, data_dir, keep=["topic"]), by=["topic"])
@@ -63,11 +58,6 @@ def top_words_per_interval(spark: SparkSession, data_dir: str, interval: str = "
     return top.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
-def log_word_counters_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = ["total", "p", "s", "r", "p6", "p8", "p11"]
-    return w.counters_as_text(w.word_counters(_log_words(spark, data_dir)), names)
-
-
 def interval_word_counters_batch(spark: SparkSession, data_dir: str,
                                  interval: str = "10 minutes") -> DataFrame:
     words = _log_words(spark, data_dir, keep=["ts"]).withColumn("_w", F.window("ts", interval))

@@ -27,14 +27,6 @@ def publish(messages: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy(*_PARTS).parquet(path))
 
 
-def publish_stream(messages: DataFrame, path: str, checkpoint: str):
-    """Start a streaming query that appends messages as they arrive."""
-    return (messages.withColumn("_exchange_part", _tagged(F.col("exchange")))
-            .withColumn("_route_part", _tagged(F.col("routing_key")))
-            .writeStream.format("parquet").partitionBy(*_PARTS)
-            .option("checkpointLocation", checkpoint).start(path))
-
-
 def subscribe(spark: SparkSession, path: str, exchange: str, binding_key: str,
               schema: StructType | None = None, streaming: bool = False) -> DataFrame:
     """The messages published under ``exchange`` with routing key equal to
