@@ -1,11 +1,7 @@
-"""Top-N rows per group without sending a whole group to one task.
+"""Top-N rows per group by one ranked window.
 
-A window over a hot group would sort all of its rows in a single task. Here
-each group is first split into ``splits`` sub-groups by a hash of the row's
-ordering key; every sub-group keeps its own top N (a small window per task),
-and only those survivors (at most ``N * splits`` per group) meet in the final
-window. The ordering must be total (ties broken by a unique column) for the
-result to be deterministic.
+Spark keeps only the first N rows of each group in every task before it
+shuffles, so a hot group sends at most N rows per task to the final ranking.
 """
 
 from __future__ import annotations
@@ -17,16 +13,13 @@ from pyspark.sql import functions as F
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
-                    rank_col: str = "rank", splits: int = 64,
-                    split_on: Sequence[str] | None = None) -> DataFrame:
-    """The first ``n`` rows of each group by ``order``, numbered 1..n in ``rank_col``."""
+                    rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each group by ``order``, numbered 1..n in ``rank_col``.
+
+    The ordering must be total (ties broken by a unique column) for the
+    result to be deterministic.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
-    split_cols = list(split_on) if split_on else [c for c in df.columns if c not in group]
-    salted = df.withColumn("_split", F.pmod(F.xxhash64(*split_cols), F.lit(splits)))
-    local = Window.partitionBy(*group, "_split").orderBy(*order)
-    survivors = (salted.withColumn("_local_rank", F.row_number().over(local))
-                 .where(F.col("_local_rank") <= n).drop("_local_rank", "_split"))
-    final = Window.partitionBy(*group).orderBy(*order)
-    return (survivors.withColumn(rank_col, F.row_number().over(final))
-            .where(F.col(rank_col) <= n))
+    within = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(within)).where(F.col(rank_col) <= n)

@@ -53,8 +53,7 @@ def top_words_per_interval(spark: SparkSession, data_dir: str, interval: str = "
                            k: int = 10) -> DataFrame:
     """The ``k`` most frequent folded words of each interval (ties by word)."""
     counts = interval_word_counts_batch(spark, data_dir, interval)
-    top = top_n_per_group(counts, ["window_start"], [F.col("count").desc(), F.col("word")], k,
-                          split_on=["word"])
+    top = top_n_per_group(counts, ["window_start"], [F.col("count").desc(), F.col("word")], k)
     return top.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 

@@ -112,7 +112,7 @@ def first_messages(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
     if n == 1:
         first = delivered.groupBy("queue").agg(F.min(F.struct("msg_id", "published_at")).alias("_first"))
         return first.select("queue", "_first.msg_id", "_first.published_at")
-    top = top_n_per_group(delivered, ["queue"], [F.col("msg_id")], n, split_on=["msg_id"])
+    top = top_n_per_group(delivered, ["queue"], [F.col("msg_id")], n)
     return top.select("queue", "msg_id", "published_at")
 
 

@@ -234,7 +234,7 @@ def test_case_folding_is_unicode_full_mapping(spark):
 def test_top_n_per_group(spark):
     rows = [("a", f"w{i}", i % 5) for i in range(50)] + [("b", "x", 1)]
     df = spark.createDataFrame(rows, "g string, word string, n long")
-    top = top_n_per_group(df, ["g"], [F.col("n").desc(), F.col("word")], 3, splits=4)
+    top = top_n_per_group(df, ["g"], [F.col("n").desc(), F.col("word")], 3)
     got = sorted((r.g, r["rank"], r.word) for r in top.collect())
     assert got == [("a", 1, "w14"), ("a", 2, "w19"), ("a", 3, "w24"), ("b", 1, "x")]
 
