@@ -8,12 +8,14 @@ hashes like an item becomes a candidate, which an exact edit distance settles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Edits allowed per character of an item.
@@ -72,6 +74,8 @@ class LengthClass:
     seed: int
     steps: np.ndarray = field(init=False)               # per walk: whether each byte moves on at each step
     tables: list[list[dict[int, list[int]]]] = field(init=False)
+    fewest: int = field(init=False)
+    reach: int = field(init=False)
 
     def __post_init__(self) -> None:
         rng = np.random.default_rng(self.seed)
@@ -124,7 +128,10 @@ class ItemFinder:
             own.index(items)
             for i in own.items:
                 found = gram_hashes(np.frombuffer(items[i], np.uint8))[:len(items[i]) - GRAM + 1]
-                self.grams[found] |= np.uint64(1 << c)
+                self.grams[found] |= np.uint64(1 << c % 64)
+            #: Fewest grams that an edited item of the class keeps, and the longest text it may take.
+            own.fewest = max(1, min(len(items[i]) - GRAM + 1 - GRAM * self.edits(i) for i in own.items))
+            own.reach = max(len(items[i]) + self.edits(i) for i in own.items)
 
     def edits(self, item: int) -> int:
         return int(self.max_edits * len(self.items[item]))
@@ -136,12 +143,10 @@ class ItemFinder:
         8-grams, so the places left out cannot hold one.
         """
         own = self.classes[c]
-        slack = int(self.max_edits * own.width) + COARSE
-        need = max(1, own.width - GRAM + 1 - GRAM * int(self.max_edits * own.width))
-        total = np.concatenate([[0], np.cumsum((grams >> np.uint64(c)) & np.uint64(1), dtype=np.int32)])
+        total = np.concatenate([[0], np.cumsum((grams >> np.uint64(c % 64)) & np.uint64(1), dtype=np.int32)])
         grid = np.arange(0, len(grams), COARSE)
-        count = total[np.minimum(grid + own.width + slack, len(grams))] - total[np.maximum(grid - slack, 0)]
-        dense = grid[count >= need]
+        count = total[np.minimum(grid + COARSE + own.reach, len(grams))] - total[grid]
+        dense = grid[count >= own.fewest]
         return np.minimum((dense[:, None] + np.arange(0, COARSE, STRIDE)).ravel(), len(grams) - 1)
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
@@ -182,6 +187,32 @@ class ItemFinder:
         return best if best <= allowed else None
 
 
+def _look(finder: ItemFinder, texts: Iterable[str | None]) -> Iterator[tuple[int, int, int]]:
+    """(text, item, edits) for each item that each whole text holds, working on a slice of the texts at a time."""
+    run: list[bytes] = []
+    begin = size = 0
+    for text in texts:
+        run.append(normal_form(text))
+        size += len(run[-1])
+        if size >= SLICE_BYTES:
+            yield from ((begin + t, item, edits) for t, item, edits in finder.find(run))
+            begin, run, size = begin + len(run), [], 0
+    if run:
+        yield from ((begin + t, item, edits) for t, item, edits in finder.find(run))
+
+
+def _finders(benchmark: DataFrame, max_edits: float) -> Iterator[tuple[list, Broadcast]]:
+    """The item_ids and the finder of each pass: at most about ``PASS_BYTES`` of items."""
+    spark = benchmark.sparkSession
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = int(size // PASS_BYTES) + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    for i in range(passes):
+        rows = benchmark.where(part == i).select("item_id", "text").collect()
+        finder = ItemFinder([normal_form(r.text) for r in rows], max_edits)
+        yield [r.item_id for r in rows], spark.sparkContext.broadcast(finder)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
     """Benchmark items that documents contain, give or take a few edits.
 
@@ -195,37 +226,38 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     Tasks hold the items of one pass, at most about ``PASS_BYTES``; a larger
     benchmark takes several passes over the documents.
     """
-    spark = docs.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = int(size // PASS_BYTES) + 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    kind = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
-    schema = f"doc_id {kind[0]}, item_id {kind[1]}, edits int"
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, edits int"
     out = None
-    for i in range(passes):
-        rows = benchmark.where(part == i).select("item_id", "text").collect()
-        ids = [r.item_id for r in rows]
-        shared = spark.sparkContext.broadcast(ItemFinder([normal_form(r.text) for r in rows], max_edits))
-
-        def look(batches: Iterator[pd.DataFrame], ids: list = ids, shared=shared) -> Iterator[pd.DataFrame]:
+    for ids, shared in _finders(benchmark, max_edits):
+        def look(batches: Iterator[pd.DataFrame], ids: list = ids, shared: Broadcast = shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                texts = [normal_form(t) for t in batch["text"]]
-                begin = size = 0
-                for end, text in enumerate(texts, 1):
-                    size += len(text)
-                    if size >= SLICE_BYTES or end == len(texts):
-                        hits = shared.value.find(texts[begin:end])
-                        yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[[begin + t for t, _, _ in hits]].to_numpy(),
-                                            "item_id": [ids[i] for _, i, _ in hits],
-                                            "edits": [e for _, _, e in hits]})
-                        begin, size = end, 0
+                hits = list(_look(shared.value, batch["text"]))
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[[t for t, _, _ in hits]].to_numpy(),
+                                    "item_id": [ids[i] for _, i, _ in hits], "edits": [e for _, _, e in hits]})
 
         found = docs.select("doc_id", "text").where("text IS NOT NULL").mapInPandas(look, schema)
         out = found if out is None else out.unionByName(found)
     return out
 
 
+def _holds_none(text: Column, shared: Broadcast) -> Column:
+    """Whether a text contains no item of a finder."""
+    @F.arrow_udf("boolean")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            out = np.ones(len(batch), bool)
+            out[[t for t, _, _ in _look(shared.value, (x.as_py() for x in batch))]] = False
+            yield pa.array(out)
+
+    return clean(text)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
-    """The documents that contain no benchmark item, whole."""
-    found = find_benchmark_items(docs, benchmark, max_edits).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leak")), "left_anti")
+    """The documents that contain no benchmark item, whole.
+
+    Each row is judged by its own text, where it is read: documents are not
+    shuffled, and rows that share a doc_id do not share a fate.
+    """
+    for _, shared in _finders(benchmark, max_edits):
+        docs = docs.where(_holds_none(F.col("text"), shared))
+    return docs

@@ -61,6 +61,7 @@ def test_tables(spark):
     bench = spark.createDataFrame([(7, item, 1), (8, None, 1), (9, "short", 1)], "item_id long, text string, doc_id long")
     got = sorted((r.doc_id or 0, r.item_id, r.edits) for r in find_benchmark_items(docs, bench).collect())
     assert got == [(0, 7, 0), (1, 7, 0), (1, 7, 0), (5, 7, 3)]
-    assert {r.doc_id for r in drop_contaminated(docs, bench).collect()} == {2, 3, 4}
+    clean = docs.union(spark.createDataFrame([(1, "shares its doc_id", "x")], docs.schema))
+    assert sorted(r.doc_id for r in drop_contaminated(clean, bench).collect()) == [1, 2, 3, 4]
     assert drop_contaminated(docs, bench.limit(0)).count() == len(rows)
     assert find_benchmark_items(docs.limit(0), bench).count() == 0
