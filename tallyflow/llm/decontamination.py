@@ -28,7 +28,7 @@ CLASS_RATIO = 1.15
 STRIDE, COARSE = 3, 16
 WALKS, TABLES, SAMPLED = 3, 24, 5
 HIT_BITS = 20
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 2_000_000
 WINDOWS_AT_ONCE = 100_000
 #: Benchmark text that one pass over the documents looks for; more text takes more passes.
 PASS_BYTES = 2_000_000
@@ -136,29 +136,34 @@ class ItemFinder:
     def edits(self, item: int) -> int:
         return int(self.max_edits * len(self.items[item]))
 
-    def _windows(self, grams: np.ndarray, c: int) -> np.ndarray:
+    def _windows(self, places: np.ndarray, classes: np.ndarray, size: int, c: int) -> np.ndarray:
         """Starts of windows that share enough grams with the class to hold an item of it.
 
-        An item of n bytes with k edits keeps at least n - 7 - 8k of its
-        8-grams, so the places left out cannot hold one.
+        places: where grams of any item begin; classes: whose they are. An item
+        of n bytes with k edits keeps at least n - 7 - 8k of its 8-grams, so the
+        windows left out cannot hold one. Grams are counted by cells of ``COARSE`` bytes.
         """
         own = self.classes[c]
-        total = np.concatenate([[0], np.cumsum((grams >> np.uint64(c % 64)) & np.uint64(1), dtype=np.int32)])
-        grid = np.arange(0, len(grams), COARSE)
-        count = total[np.minimum(grid + COARSE + own.reach, len(grams))] - total[grid]
-        dense = grid[count >= own.fewest]
-        return np.minimum((dense[:, None] + np.arange(0, COARSE, STRIDE)).ravel(), len(grams) - 1)
+        mine = places[(classes & np.uint64(1 << c % 64)) != 0]
+        cells = -(-size // COARSE)
+        total = np.concatenate([[0], np.cumsum(np.bincount(mine // COARSE, minlength=cells))])
+        first = np.arange(cells)
+        last = np.minimum(first + 2 - (-own.reach // COARSE), cells)
+        dense = COARSE * np.flatnonzero(total[last] - total[first] >= own.fewest)
+        return np.minimum((dense[:, None] + np.arange(0, COARSE, STRIDE)).ravel(), size - 1)
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """(text, item, edits) for each item that each text holds; texts are in normal form."""
         ends = np.cumsum([len(t) + 1 for t in texts])
         begins = np.concatenate([[0], ends[:-1]])
         data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
-        grams = self.grams[gram_hashes(data)]
+        grams, size = self.grams[gram_hashes(data)], len(data)
+        held = np.flatnonzero(grams)
+        grams = grams[held]
         data = np.concatenate([data, np.zeros(2 * max([0, *(c.width for c in self.classes)]) + 1, np.uint8)])
         found = []
         for c, own in enumerate(self.classes):
-            starts = self._windows(grams, c)
+            starts = self._windows(held, grams, size, c)
             places: dict[tuple[int, int], list[int]] = {}
             for at in range(0, len(starts), WINDOWS_AT_ONCE):
                 part = starts[at:at + WINDOWS_AT_ONCE]
