@@ -44,10 +44,11 @@ def array_extremes(vector) -> tuple[Column, Column, Column]:
     return (F.size(kept), positive_zero(F.array_min(kept)), positive_zero(F.array_max(kept)))
 
 
-def shard_rows(vector, shards: int) -> Column:
+def shard_rows(vector, shards: int, idle: bool = False) -> Column:
     """Array of (shard, n, min_value, max_value): one per shard holding a
     non-NaN element (element i goes to shard i mod ``shards``), then the
-    merged row with a null shard."""
+    merged row with a null shard. With ``idle``, shards whose elements are
+    all NaN are kept too, with n 0."""
     vec = col_of(vector)
 
     def shard(s):
@@ -57,7 +58,7 @@ def shard_rows(vector, shards: int) -> Column:
                         positive_zero(F.array_max(xs)).alias("max_value"))
 
     per_shard = F.filter(F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), shard),
-                         lambda r: r["n"] > 0)
+                         lambda r: (r["shard"] < F.size(vec)) if idle else (r["n"] > 0))
     n, lo, hi = array_extremes(vec)
     merged = F.struct(F.lit(None).cast("int").alias("shard"), n.cast("long").alias("n"),
                       lo.alias("min_value"), hi.alias("max_value"))

@@ -30,6 +30,8 @@ def decode_log(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     sequences become U+FFFD), ``valid_utf8`` flags values that needed repair.
     """
     if deduplicate:
+        if not records.isStreaming:  # dealt by identity first, copies are dropped after one sort instead of two
+            records = records.repartition(*LOG_IDENTITY)
         records = records.dropDuplicates(list(LOG_IDENTITY))
     return records.select(
         "topic", "partition", "offset",
@@ -62,14 +64,14 @@ def word_counts(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def with_initial(words: DataFrame, letters: Iterable[str]) -> DataFrame:
-    """Words whose first character is one of ``letters``."""
-    return words.where(first_char("word").isin(list(letters)))
+def has_initial(letters: Iterable[str]) -> Column:
+    """Whether the word's first character is one of ``letters``."""
+    return first_char("word").isin(list(letters))
 
 
-def with_length(words: DataFrame, lengths: Iterable[int]) -> DataFrame:
-    """Words of one of the given lengths in code points."""
-    return words.where(char_length("word").isin(list(lengths)))
+def has_length(lengths: Iterable[int]) -> Column:
+    """Whether the word has one of the given lengths in code points."""
+    return char_length("word").isin(list(lengths))
 
 
 def counter_columns(letters: Sequence[str] = DEFAULT_LETTERS,

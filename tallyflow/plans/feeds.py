@@ -66,10 +66,10 @@ def extremes_zero_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connection_extremes_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the zero-started answer equals the true extremes, per side."""
-    values = _values(spark, data_dir)
-    true = ex.extremes(values, "value", ["conn_id"])
-    served = ex.extremes(values, "value", ["conn_id"], seed=0.0)
-    return ex.verify_extremes(served, true, ["conn_id"])
+    true = ex.extremes(_values(spark, data_dir), "value", ["conn_id"])
+    # A state that starts at zero answers least(0, min) and greatest(0, max).
+    return true.select("conn_id", F.coalesce(F.col("min_value") <= 0, F.lit(False)).alias("min_ok"),
+                       F.coalesce(F.col("max_value") >= 0, F.lit(False)).alias("max_ok"))
 
 
 def running_extremes(spark: SparkSession, data_dir: str, block: int = ex.DEFAULT_BLOCK) -> DataFrame:

@@ -155,6 +155,19 @@ def frames_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
                     "reason"))
 
 
+def speedup_by_worker_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more workers help: per number of distinct workers that replied
+    to a frame, the frames, how many got a correct reply on any attempt, and
+    the mean seconds from sending to the first correct reply."""
+    frames = read_table(spark, data_dir, FRAMES).select("frame_id", "sent_at")
+    answered = _scored_replies(spark, data_dir).groupBy("frame_id").agg(
+        F.count_distinct("worker").alias("workers"), F.min(F.when(F.col("correct"), F.col("replied_at"))).alias("at"))
+    seconds = (F.unix_micros("at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    return (frames.join(answered, "frame_id", "left")
+            .groupBy(F.coalesce("workers", F.lit(0)).cast("int").alias("workers"))
+            .agg(F.count(F.lit(1)).alias("frames"), F.count("at").alias("solved"), F.avg(seconds).alias("avg_seconds")))
+
+
 def frame_extremes_service(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
     """Each good frame's n, min and max with the running extremes over all
     good frames so far, ordered by sent_at then frame_id (batch form)."""

@@ -8,6 +8,8 @@ for the case-insensitive jobs, lower-casing each word.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,16 @@ def log_word_count_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.word_counts(_log_words(spark, data_dir, keep=["topic"]), by=["topic"])
 
 
+def selected_words_by_topic(spark: SparkSession, data_dir: str, letters: Sequence[str] = w.DEFAULT_LETTERS,
+                            lengths: Sequence[int] = w.DEFAULT_LENGTHS) -> DataFrame:
+    """Frequencies per topic of the folded words that start with one of
+    ``letters`` or have one of ``lengths``, and which of the two holds."""
+    initial, length = w.has_initial(letters), w.has_length(lengths)
+    chosen = _log_words(spark, data_dir, keep=["topic"]).where(initial | length)
+    return w.word_counts(chosen, by=["topic"]).select(
+        "topic", "word", "count", initial.alias("by_initial"), length.alias("by_length"))
+
+
 def word_counts_by_producer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case-insensitive word frequencies per producer key (null keys together)."""
     return w.word_counts(_log_words(spark, data_dir, keep=["producer_key"]), by=["producer_key"])

@@ -1,8 +1,9 @@
 """Jobs over ``vector_messages`` and ``queue_bindings``.
 
 Copies of a message share ``msg_id`` and are identical, so each job keeps one
-row per ``msg_id`` (one shuffle on the id, which no routing key can skew)
-before parsing, and parses each body once.
+row per ``msg_id`` (one shuffle on the id, which no routing key can skew).
+Jobs that need only a few numbers of each message work those out first, so
+that bodies are not shuffled.
 """
 
 from __future__ import annotations
@@ -71,25 +72,23 @@ def unpack_messages_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_shard_extremes(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
     """Each valid message's vector split among ``shards`` workers by element
-    index (long form, so vectors of any length): per-shard count and extremes
-    and the merged answer (shard null), computed as two grouping sets of one
-    aggregate."""
-    long = msg.unpack_long(checked_messages(spark, data_dir))
-    return ex.shard_extremes_long(long, "value", "idx", shards, by=["msg_id"]).select(
-        "msg_id", "shard", "n", "min_value", "max_value")
+    index: per-shard count and extremes and the merged answer (shard null),
+    all worked out inside the message's own row. Elements that are no numbers
+    keep their place but do not count; an empty vector gives no row."""
+    valid = checked_messages(spark, data_dir).where(F.col("error").isNull() & (F.size("vetor") > 0))
+    numbers = F.transform("vetor", lambda x: F.coalesce(x, F.lit(float("nan")).cast("float")))
+    vectors = valid.select("msg_id", numbers.alias("vector"))
+    return vectors.select("msg_id", F.inline(ex.shard_rows("vector", shards, idle=True)))
 
 
 def message_extremes_by_routing_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (exchange, routing_key): valid messages, elements, min and max."""
-    valid = checked_messages(spark, data_dir).where(F.col("error").isNull())
-    kept = F.filter("vetor", lambda x: x.isNotNull() & ~F.isnan(x))
-    per_msg = valid.select("exchange", "routing_key", F.size(kept).alias("_n"),
-                           F.array_min(kept).alias("_lo"), F.array_max(kept).alias("_hi"))
-    return per_msg.groupBy("exchange", "routing_key").agg(
+    valid = msg.check_messages(read_table(spark, data_dir, MESSAGES)).where(F.col("error").isNull())
+    return msg.reduce_messages(valid, "exchange", "routing_key").groupBy("exchange", "routing_key").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum("_n").cast("long").alias("elements"),
-        positive_zero(F.min("_lo")).alias("min_value"),
-        positive_zero(F.max("_hi")).alias("max_value"))
+        F.sum("elements").cast("long").alias("elements"),
+        positive_zero(F.min("min_value")).alias("min_value"),
+        positive_zero(F.max("max_value")).alias("max_value"))
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _PARTS = ("_exchange_part", "_route_part")
 
@@ -34,7 +34,8 @@ def subscribe(spark: SparkSession, path: str, exchange: str, binding_key: str,
     if streaming:
         if schema is None:
             schema = spark.read.parquet(path).schema
-        frame = spark.readStream.schema(schema).parquet(path)
+        parts = [StructField(name, StringType()) for name in _PARTS if name not in schema.names]
+        frame = spark.readStream.schema(StructType([*schema.fields, *parts])).parquet(path)
     else:
         frame = spark.read.parquet(path)
     matching = frame.where((F.col("_exchange_part") == "~" + exchange)

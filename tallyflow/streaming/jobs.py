@@ -18,11 +18,12 @@ from tallyflow.functions.common import positive_zero
 from tallyflow.functions.numbers import parse_number
 from tallyflow.operators import messages as msg
 from tallyflow.operators import words as w
-from tallyflow.operators.extremes import array_extremes, record_values, vector_extremes
+from tallyflow.operators.extremes import array_extremes, record_values
 from tallyflow.operators.routing import distinct_bindings
 from tallyflow.plans.frames import decode_frames, running_over_frames
 from tallyflow.plans.messages import report_extremes
 from tallyflow.session import run_folder
+from tallyflow.sources.exchange import publish, subscribe
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming import sinks
 from tallyflow.streaming.runner import run_available
@@ -44,7 +45,7 @@ def _log_words(spark, data_dir, max_files, keep=()):
     return w.folded_words(lines, keep=keep)
 
 
-def _snapshot_sink(table: str):
+def _epoch_sink(table: str):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         sinks.write_epoch(batch, table, batch_id)
     return on_batch
@@ -64,7 +65,7 @@ def socket_word_count(spark: SparkSession, data_dir: str, run_dir: str | None =
     run = _run_dir(spark, run_dir, "socket_word_count")
     lines = stream_table(spark, data_dir, "socket_lines", max_files_per_trigger).select("value")
     counts = w.word_counts(w.tokenize(lines, "value"))
-    run_available(counts, f"{run}/checkpoint", "complete", _snapshot_sink(f"{run}/counts"))
+    run_available(counts, f"{run}/checkpoint", "complete", _epoch_sink(f"{run}/counts"))
     return sinks.snapshot(spark, f"{run}/counts", WORD_COUNT)
 
 
@@ -77,7 +78,7 @@ def log_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     """
     run = _run_dir(spark, run_dir, "log_word_count")
     counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger))
-    run_available(counts, f"{run}/checkpoint", "complete", _snapshot_sink(f"{run}/counts"))
+    run_available(counts, f"{run}/checkpoint", "complete", _epoch_sink(f"{run}/counts"))
     return sinks.snapshot(spark, f"{run}/counts", WORD_COUNT)
 
 
@@ -92,19 +93,13 @@ def log_word_counters(spark: SparkSession, data_dir: str, run_dir: str | None =
     run = _run_dir(spark, run_dir, "log_word_counters")
     words = _log_words(spark, data_dir, max_files_per_trigger)
     counters = w.counters_as_text(w.word_counters(words), COUNTER_NAMES)
-    run_available(counters, f"{run}/checkpoint", "complete", _snapshot_sink(f"{run}/counters"))
+    run_available(counters, f"{run}/checkpoint", "complete", _epoch_sink(f"{run}/counters"))
     result = sinks.snapshot(spark, f"{run}/counters", COUNTERS_TEXT)
     if not sinks.epochs(spark, f"{run}/counters"):
         return spark.createDataFrame([tuple("0" for _ in COUNTER_NAMES)], COUNTERS_TEXT)
     return result
 
 
-def _changelog_sink(table: str):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_epoch(batch, table, batch_id)
-    return on_batch
-
-
 INTERVAL_WORDS = T.StructType([T.StructField("window_start", T.TimestampType()),
                                T.StructField("word", T.StringType()),
                                T.StructField("count", T.LongType())])
@@ -121,7 +116,7 @@ def interval_word_counts(spark: SparkSession, data_dir: str, run_dir: str | None
     counts = (words.groupBy(F.window("ts", interval).alias("_w"), "word")
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("_w.start").alias("window_start"), "word", "count"))
-    run_available(counts, f"{run}/checkpoint", "update", _changelog_sink(f"{run}/changes"))
+    run_available(counts, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/changes"))
     return sinks.latest_by_key(spark, f"{run}/changes", INTERVAL_WORDS, ["window_start", "word"])
 
 
@@ -143,7 +138,7 @@ def interval_word_counters(spark: SparkSession, data_dir: str, run_dir: str | No
     run = _run_dir(spark, run_dir, "interval_word_counters")
     words = _log_words(spark, data_dir, max_files_per_trigger, keep=["ts"])
     run_available(_interval_counters(words, interval), f"{run}/checkpoint", "update",
-                  _changelog_sink(f"{run}/changes"))
+                  _epoch_sink(f"{run}/changes"))
     return sinks.latest_by_key(spark, f"{run}/changes", INTERVAL_COUNTERS, ["window_start"])
 
 
@@ -163,7 +158,7 @@ def late_interval_counters(spark: SparkSession, data_dir: str, run_dir: str | No
     lines = w.decode_log(records, deduplicate=False)
     words = w.folded_words(lines, keep=["ts"])
     run_available(_interval_counters(words, interval), f"{run}/checkpoint", "append",
-                  _changelog_sink(f"{run}/emitted"))
+                  _epoch_sink(f"{run}/emitted"))
     return sinks.all_rows(spark, f"{run}/emitted", INTERVAL_COUNTERS)
 
 
@@ -174,7 +169,7 @@ def word_count_table_upsert(spark: SparkSession, data_dir: str, run_dir: str | N
     word; replaying a micro-batch rewrites its own epoch with the same rows."""
     run = _run_dir(spark, run_dir, "word_count_table_upsert")
     counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger))
-    run_available(counts, f"{run}/checkpoint", "update", _changelog_sink(f"{run}/word_table"))
+    run_available(counts, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/word_table"))
     return sinks.latest_by_key(spark, f"{run}/word_table", WORD_COUNT, ["word"])
 
 
@@ -200,7 +195,7 @@ def stream_connection_extremes(spark: SparkSession, data_dir: str, run_dir: str
     agg = values.groupBy("conn_id").agg(F.count(F.lit(1)).alias("n"),
                                         positive_zero(F.min("value")).alias("min_value"),
                                         positive_zero(F.max("value")).alias("max_value"))
-    run_available(agg, f"{run}/checkpoint", "update", _changelog_sink(f"{run}/changes"))
+    run_available(agg, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/changes"))
     return sinks.latest_by_key(spark, f"{run}/changes", CONN_EXTREMES, ["conn_id"])
 
 
@@ -221,7 +216,7 @@ def interval_extremes(spark: SparkSession, data_dir: str, run_dir: str | None =
            .agg(F.count(F.lit(1)).alias("n"), positive_zero(F.min("value")).alias("min_value"),
                 positive_zero(F.max("value")).alias("max_value"))
            .select("conn_id", F.col("_w.start").alias("window_start"), "n", "min_value", "max_value"))
-    run_available(agg, f"{run}/checkpoint", "update", _changelog_sink(f"{run}/changes"))
+    run_available(agg, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/changes"))
     return sinks.latest_by_key(spark, f"{run}/changes", INTERVAL_EXTREMES, ["conn_id", "window_start"])
 
 
@@ -239,7 +234,7 @@ def value_feed_records(spark: SparkSession, data_dir: str, run_dir: str | None =
     run = _run_dir(spark, run_dir, "value_feed_records")
     values = (stream_table(spark, data_dir, "reading_feed", max_files_per_trigger)
               .select("conn_id", "seq", parse_number("raw").alias("value")))
-    run_available(values, f"{run}/checkpoint", "append", _changelog_sink(f"{run}/values"))
+    run_available(values, f"{run}/checkpoint", "append", _epoch_sink(f"{run}/values"))
     records = record_values(sinks.all_rows(spark, f"{run}/values", FEED_VALUES), "value", "seq", ["conn_id"],
                             distinct_on=["conn_id", "seq"])
     return records.select("conn_id", "seq", "value", "is_min", "is_max")
@@ -265,15 +260,98 @@ KEY_EXTREMES = T.StructType([T.StructField("exchange", T.StringType()),
 def stream_message_extremes(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running extremes of valid vector messages per (exchange, routing_key);
-    invalid messages go to a quarantine table with their reason."""
+    invalid messages go to a quarantine table with their reason.
+
+    Each micro-batch checks its messages once and writes one small row for
+    each; its quarantine and its extremes per key come from those rows. The
+    extremes of all micro-batches so far are merged on reading."""
     run = _run_dir(spark, run_dir, "stream_message_extremes")
-    checked = msg.check_messages(_messages(spark, data_dir, max_files_per_trigger))
-    bad = checked.where(F.col("error").isNotNull()).select(*QUARANTINE.names)
-    run_available(bad, f"{run}/checkpoint-quarantine", "append", _changelog_sink(f"{run}/quarantine"))
-    valid = checked.where(F.col("error").isNull())
-    agg = vector_extremes(valid, "vetor", ["exchange", "routing_key"])
-    run_available(agg, f"{run}/checkpoint", "update", _changelog_sink(f"{run}/changes"))
-    return sinks.latest_by_key(spark, f"{run}/changes", KEY_EXTREMES, ["exchange", "routing_key"])
+    checked = msg.check_messages(stream_table(spark, data_dir, "vector_messages", max_files_per_trigger))
+    rows = msg.reduce_messages(checked, "exchange", "routing_key", "published_at", "error",
+                               F.when(F.col("error").isNotNull(), F.col("body")).alias("body"))
+    keys = ["exchange", "routing_key"]
+
+    def merged(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(positive_zero(F.min("min_value")).alias("min_value"),
+                                        positive_zero(F.max("max_value")).alias("max_value"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_epoch(batch, f"{run}/checked", batch_id)
+        done = sinks.read_epoch(spark, f"{run}/checked", batch_id, batch.schema)
+        sinks.write_epoch(done.where("error IS NOT NULL").select(*QUARANTINE.names), f"{run}/quarantine", batch_id)
+        sinks.write_epoch(merged(done.where("error IS NULL")), f"{run}/extremes", batch_id)
+
+    run_available(rows, f"{run}/checkpoint", "append", on_batch)
+    return merged(sinks.all_rows(spark, f"{run}/extremes", KEY_EXTREMES))
+
+
+BINDING_EXTREMES = T.StructType([T.StructField("exchange", T.StringType()),
+                                 T.StructField("routing_key", T.StringType()),
+                                 T.StructField("messages", T.LongType()),
+                                 T.StructField("min_value", T.FloatType()),
+                                 T.StructField("max_value", T.FloatType())])
+
+
+def stream_vector_extremes(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                           max_files_per_trigger: int | None = None,
+                           exchange: str = "amq.direct", binding_key: str = "vetor") -> DataFrame:
+    """A subscriber's running answer on one exchange and binding key: valid
+    messages so far and the extremes over all their vectors. Each micro-batch
+    that brings a valid message emits the new answer (update mode); there is
+    no row before the first one."""
+    run = _run_dir(spark, run_dir, "stream_vector_extremes")
+    stream = (stream_table(spark, data_dir, "vector_messages", max_files_per_trigger)
+              .where((F.col("exchange") == exchange) & (F.col("routing_key") == binding_key)))
+    valid = msg.check_messages(stream).where(F.col("error").isNull())
+    keys = ["exchange", "routing_key"]
+    answer = msg.reduce_messages(valid, *keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"), positive_zero(F.min("min_value")).alias("min_value"),
+        positive_zero(F.max("max_value")).alias("max_value"))
+    run_available(answer, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/changes"))
+    return (sinks.latest_by_key(spark, f"{run}/changes", BINDING_EXTREMES, keys)
+            .select("messages", "min_value", "max_value"))
+
+
+VECTOR_MESSAGE = T.StructType([T.StructField("frame_id", T.LongType()),
+                               T.StructField("chunk", T.LongType()),
+                               T.StructField("exchange", T.StringType()),
+                               T.StructField("routing_key", T.StringType()),
+                               T.StructField("body", T.StringType())])
+RECEIVED = T.StructType([T.StructField("frame_id", T.LongType()),
+                         T.StructField("chunk", T.LongType()),
+                         T.StructField("tamanho", T.IntegerType()),
+                         T.StructField("min_value", T.FloatType()),
+                         T.StructField("max_value", T.FloatType())])
+
+
+def publish_subscribe_extremes(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                               max_files_per_trigger: int | None = None, exchange: str = "amq.direct",
+                               routing_key: str = "lab3", chunk: int = 4096) -> DataFrame:
+    """Vectors sent through the durable exchange and reported by a subscriber.
+
+    A publisher stream writes each good frame as JSON messages of at most
+    ``chunk`` values; a subscriber stream reads its binding and appends the
+    size and extremes of each message. A publisher stopped half-way may send
+    some messages again, so those with the same frame and chunk count once."""
+    run = _run_dir(spark, run_dir, "publish_subscribe_extremes")
+    frames = stream_table(spark, data_dir, "vector_frames", max_files_per_trigger)
+    good = decode_frames(frames.select("frame_id", "frame_len", "content")).where(F.col("error").isNull())
+    sent = good.select("frame_id", F.inline(msg.chunk_vector("vector", chunk))).select(
+        "frame_id", "chunk", F.lit(exchange).alias("exchange"), F.lit(routing_key).alias("routing_key"),
+        msg.vector_body(F.col("values")).alias("body"))
+    queue = f"{run}/exchange"
+    publish(spark.createDataFrame([], VECTOR_MESSAGE), queue)  # the folder exists before any message
+    run_available(sent, f"{run}/publisher", "append", lambda batch, _: publish(batch, queue))
+
+    arrived = msg.check_messages(subscribe(spark, queue, exchange, routing_key, VECTOR_MESSAGE, streaming=True))
+    numbers = F.filter("vetor", lambda x: x.isNotNull())
+    received = arrived.select("frame_id", "chunk", "tamanho", F.array_min(numbers).alias("min_value"),
+                              F.array_max(numbers).alias("max_value"))
+    run_available(received, f"{run}/subscriber", "append", _epoch_sink(f"{run}/received"))
+    return (sinks.all_rows(spark, f"{run}/received", RECEIVED).dropDuplicates(["frame_id", "chunk"])
+            .groupBy("frame_id").agg(F.sum("tamanho").cast("int").alias("tamanho"),
+                                     positive_zero(F.min("min_value")).alias("min_value"),
+                                     positive_zero(F.max("max_value")).alias("max_value")))
 
 
 CONSUMED = T.StructType([T.StructField("msg_id", T.LongType()),
@@ -357,6 +435,6 @@ def frame_extremes_service(spark: SparkSession, data_dir: str, run_dir: str | No
     checked = decode_frames(frames.select("frame_id", "client", "frame_len", "content", "sent_at")).select(
         "frame_id", "client", "sent_at", n.cast("int").alias("n"), lo.alias("min_value"), hi.alias("max_value"),
         F.col("error").alias("reason"), F.octet_length("content").alias("byte_len"))
-    run_available(checked, f"{run}/checkpoint", "append", _changelog_sink(f"{run}/frames"))
+    run_available(checked, f"{run}/checkpoint", "append", _epoch_sink(f"{run}/frames"))
     good = sinks.all_rows(spark, f"{run}/frames", CHECKED_FRAMES).where("reason IS NULL")
     return running_over_frames(good, bucket)

@@ -97,6 +97,11 @@ def epoch_folder(spark: SparkSession, table: str, epoch: int) -> str:
     return _committed_attempts(spark, table)[epoch]
 
 
+def read_epoch(spark: SparkSession, table: str, epoch: int, schema: StructType) -> DataFrame:
+    """The rows committed for one epoch."""
+    return spark.read.schema(schema).parquet(epoch_folder(spark, table, epoch))
+
+
 def all_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     done = _committed_attempts(spark, table)
     if not done:

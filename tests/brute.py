@@ -857,3 +857,37 @@ def socket_counters(data_dir):
         per[r["endpoint"]].extend(ws)
         per[None].extend(ws)
     return {(k,) + counters(v) for k, v in per.items()}
+
+
+def selected_words(data_dir, letters="psr", lengths=(6, 8, 11)):
+    return {(t, w, n, w[:1] in tuple(letters), len(w) in lengths)
+            for (t, w), n in log_word_count_by(data_dir, "topic").items()
+            if w[:1] in tuple(letters) or len(w) in lengths}
+
+
+def speedup(data_dir):
+    truths, replies = frame_truths(data_dir), defaultdict(list)
+    for r in rows(data_dir, "worker_replies"):
+        replies[r["frame_id"]].append(r)
+    per = defaultdict(list)
+    for f in frames(data_dir):
+        got = replies[f["frame_id"]]
+        right = [r["replied_at"] for r in got if correct(r, truths.get(f["frame_id"]))]
+        per[len({r["worker"] for r in got})].append((min(right) - f["sent_at"]).total_seconds() if right else None)
+    solved = {k: [s for s in v if s is not None] for k, v in per.items()}
+    return {k: (len(v), len(solved[k]), sum(solved[k]) / len(solved[k]) if solved[k] else None)
+            for k, v in per.items()}
+
+
+def binding_extremes(data_dir, exchange="amq.direct", key="vetor"):
+    return {(n, lo, hi) for ex, rk, n, _, lo, hi in extremes_by_key(data_dir) if (ex, rk) == (exchange, key)}
+
+
+def received_frames(data_dir):
+    out = set()
+    for f in frames(data_dir):
+        if not frame_error(f):
+            values = frame_values(f)
+            kept = [x for x in values if math.isfinite(x)]
+            out.add((f["frame_id"], len(values), pz(min(kept)) if kept else None, pz(max(kept)) if kept else None))
+    return out

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from tallyflow.plans import frames
 from tallyflow.streaming import jobs
 
@@ -65,3 +67,18 @@ def test_frame_extremes_service(spark, data_dir):
     want = brute.frame_service(data_dir)
     assert as_set(jobs.frame_extremes_service(spark, data_dir)) == want
     assert as_set(frames.frame_extremes_service(spark, data_dir)) == want
+
+
+def test_speedup_by_worker_count(spark, data_dir):
+    got = {r.workers: (r.frames, r.solved, r.avg_seconds)
+           for r in frames.speedup_by_worker_count(spark, data_dir).collect()}
+    want = brute.speedup(data_dir)
+    assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in want.items()}
+    assert {k: v[2] for k, v in got.items()} == pytest.approx({k: v[2] for k, v in want.items()})
+
+
+def test_vectors_through_the_exchange(spark, data_dir, tmp_path):
+    run = str(tmp_path / "run")
+    want = brute.received_frames(data_dir)
+    assert as_set(jobs.publish_subscribe_extremes(spark, data_dir, run_dir=run, chunk=100)) == want
+    assert as_set(jobs.publish_subscribe_extremes(spark, data_dir, run_dir=run, chunk=100)) == want

@@ -41,3 +41,11 @@ def test_messages_are_parsed_once(spark, data_dir):
     plan = plan_of(messages.message_extremes_by_routing_key(spark, data_dir))
     assert plan.count("parseJson") == 1
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_copies_are_dropped_without_their_payload(spark, data_dir):
+    plan = plan_of(messages.message_extremes_by_routing_key(spark, data_dir))
+    shuffled = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert shuffled and plan.index("parseJson") > plan.rindex("Exchange hashpartitioning")
+    plan = plan_of(logs.log_word_count_by_topic(spark, data_dir))
+    assert len(re.findall(r"\bSort \[", plan)) == 1

@@ -137,6 +137,8 @@ def test_message_streams_across_batches(spark, staged):
     quarantined = spark.read.parquet(f"{run}-e/quarantine").select("msg_id", "error")
     assert {(r.msg_id, r.error) for r in quarantined.collect()} == {
         (m, e) for m, _, _, e in brute.validate(src) if e is not None}
+    answer = jobs.stream_vector_extremes(spark, dst, run_dir=run + "-v", max_files_per_trigger=1)
+    assert as_set(answer) == brute.binding_extremes(src)
     consumed = as_set(jobs.consume_vector_messages(spark, dst, run_dir=run + "-c", max_files_per_trigger=1))
     assert consumed == brute.consume(src)
 
@@ -173,6 +175,8 @@ def test_tables_without_rows(spark, tmp_path, data_root):
     assert messages.validate_messages(spark, str(tmp_path)).count() == 0
     assert logs.decode_log_lines(spark, str(tmp_path)).count() == 0
     assert jobs.stream_route_messages(spark, str(tmp_path)).count() == 0
+    assert jobs.stream_message_extremes(spark, str(tmp_path)).count() == 0
+    assert jobs.stream_vector_extremes(spark, str(tmp_path)).count() == 0
 
 
 def test_publish_and_subscribe(spark, tmp_path):
