@@ -51,6 +51,12 @@ def _epoch_sink(table: str):
     return on_batch
 
 
+def _change_sink(table: str, keys: list[str]):
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_changes(batch, table, batch_id, keys)
+    return on_batch
+
+
 WORD_COUNT = T.StructType([T.StructField("word", T.StringType()),
                            T.StructField("count", T.LongType())])
 
@@ -116,7 +122,7 @@ def interval_word_counts(spark: SparkSession, data_dir: str, run_dir: str | None
     counts = (words.groupBy(F.window("ts", interval).alias("_w"), "word")
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("_w.start").alias("window_start"), "word", "count"))
-    run_available(counts, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/changes"))
+    run_available(counts, f"{run}/checkpoint", "update", _change_sink(f"{run}/changes", ["window_start", "word"]))
     return sinks.latest_by_key(spark, f"{run}/changes", INTERVAL_WORDS, ["window_start", "word"])
 
 
@@ -138,7 +144,7 @@ def interval_word_counters(spark: SparkSession, data_dir: str, run_dir: str | No
     run = _run_dir(spark, run_dir, "interval_word_counters")
     words = _log_words(spark, data_dir, max_files_per_trigger, keep=["ts"])
     run_available(_interval_counters(words, interval), f"{run}/checkpoint", "update",
-                  _epoch_sink(f"{run}/changes"))
+                  _change_sink(f"{run}/changes", ["window_start"]))
     return sinks.latest_by_key(spark, f"{run}/changes", INTERVAL_COUNTERS, ["window_start"])
 
 
@@ -169,7 +175,7 @@ def word_count_table_upsert(spark: SparkSession, data_dir: str, run_dir: str | N
     word; replaying a micro-batch rewrites its own epoch with the same rows."""
     run = _run_dir(spark, run_dir, "word_count_table_upsert")
     counts = w.word_counts(_log_words(spark, data_dir, max_files_per_trigger))
-    run_available(counts, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/word_table"))
+    run_available(counts, f"{run}/checkpoint", "update", _change_sink(f"{run}/word_table", ["word"]))
     return sinks.latest_by_key(spark, f"{run}/word_table", WORD_COUNT, ["word"])
 
 
@@ -195,7 +201,7 @@ def stream_connection_extremes(spark: SparkSession, data_dir: str, run_dir: str
     agg = values.groupBy("conn_id").agg(F.count(F.lit(1)).alias("n"),
                                         positive_zero(F.min("value")).alias("min_value"),
                                         positive_zero(F.max("value")).alias("max_value"))
-    run_available(agg, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/changes"))
+    run_available(agg, f"{run}/checkpoint", "update", _change_sink(f"{run}/changes", ["conn_id"]))
     return sinks.latest_by_key(spark, f"{run}/changes", CONN_EXTREMES, ["conn_id"])
 
 
@@ -216,7 +222,7 @@ def interval_extremes(spark: SparkSession, data_dir: str, run_dir: str | None =
            .agg(F.count(F.lit(1)).alias("n"), positive_zero(F.min("value")).alias("min_value"),
                 positive_zero(F.max("value")).alias("max_value"))
            .select("conn_id", F.col("_w.start").alias("window_start"), "n", "min_value", "max_value"))
-    run_available(agg, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/changes"))
+    run_available(agg, f"{run}/checkpoint", "update", _change_sink(f"{run}/changes", ["conn_id", "window_start"]))
     return sinks.latest_by_key(spark, f"{run}/changes", INTERVAL_EXTREMES, ["conn_id", "window_start"])
 
 
@@ -307,7 +313,7 @@ def stream_vector_extremes(spark: SparkSession, data_dir: str, run_dir: str | No
     answer = msg.reduce_messages(valid, *keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("messages"), positive_zero(F.min("min_value")).alias("min_value"),
         positive_zero(F.max("max_value")).alias("max_value"))
-    run_available(answer, f"{run}/checkpoint", "update", _epoch_sink(f"{run}/changes"))
+    run_available(answer, f"{run}/checkpoint", "update", _change_sink(f"{run}/changes", keys))
     return (sinks.latest_by_key(spark, f"{run}/changes", BINDING_EXTREMES, keys)
             .select("messages", "min_value", "max_value"))
 

@@ -9,7 +9,10 @@ new attempt beside it. Nothing is ever deleted or overwritten. Readers take:
 - ``snapshot``: the newest epoch (complete-mode results, which restate the
   whole table each time);
 - ``latest_by_key``: the newest row per key over all epochs (update-mode
-  results: each epoch holds only the keys it changed, a merge-on-read table);
+  results: each epoch holds only the keys it changed, a merge-on-read table).
+  ``write_changes`` merges these tables from time to time into
+  ``<table>/base=<batch id>/``, so readers need only the newest base and the
+  epochs after it;
 - ``all_rows``: every epoch (append-mode results).
 """
 
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +33,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
-    """Epoch number -> the folder of its committed attempt."""
+MERGE_EVERY = 50
+
+
+def _committed_attempts(spark: SparkSession, table: str, kind: str = "epoch", after: int = -1) -> dict[int, str]:
+    """Epoch number -> the folder of its committed attempt, for the epochs (or
+    with kind ``base`` the merged tables) later than ``after``."""
     fs, hpath = _fs(spark, table)
     if not fs.exists(hpath):
         return {}
@@ -38,9 +46,11 @@ def _committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
     found = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("epoch=")):
+        if not (status.isDirectory() and name.startswith(f"{kind}=")):
             continue
         epoch = int(name.split("=", 1)[1])
+        if epoch <= after:
+            continue
         attempts = sorted(a.getPath().getName() for a in fs.listStatus(status.getPath())
                           if a.isDirectory() and a.getPath().getName().startswith("attempt="))
         for attempt in attempts:
@@ -50,9 +60,9 @@ def _committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
     return found
 
 
-def _is_committed(spark: SparkSession, table: str, epoch: int) -> bool:
+def _is_committed(spark: SparkSession, table: str, epoch: int, kind: str = "epoch") -> bool:
     """Whether one epoch has a committed attempt (lists that epoch only)."""
-    fs, hpath = _fs(spark, f"{table}/epoch={epoch}")
+    fs, hpath = _fs(spark, f"{table}/{kind}={epoch}")
     if not fs.exists(hpath):
         return False
     path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -75,6 +85,17 @@ def write_epoch(batch: DataFrame, table: str, epoch: int, partition_by: Sequence
     writer.parquet(f"{table}/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
 
+def write_changes(batch: DataFrame, table: str, epoch: int, keys: Sequence[str],
+                  merge_every: int = MERGE_EVERY) -> None:
+    """Write the keys that one micro-batch changed; after every
+    ``merge_every`` epochs, also the newest row of each key so far."""
+    spark = batch.sparkSession
+    write_epoch(batch, table, epoch)
+    if (epoch + 1) % merge_every == 0 and not _is_committed(spark, table, epoch, "base"):
+        merged = latest_by_key(spark, table, batch.schema, keys)
+        merged.write.mode("errorifexists").parquet(f"{table}/base={epoch}/attempt={uuid.uuid4().hex}")
+
+
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -110,12 +131,19 @@ def all_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
 
 
 def latest_by_key(spark: SparkSession, table: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The newest version of each key across the epochs of a changelog table."""
-    done = _committed_attempts(spark, table)
-    if not done:
+    """The newest version of each key: from the newest merged base and the epochs after it."""
+    bases = _committed_attempts(spark, table, "base")
+    base = max(bases, default=-1)
+    done = _committed_attempts(spark, table, after=base)
+    parts = []
+    if bases:
+        parts.append(spark.read.schema(schema).parquet(bases[base]).withColumn("epoch", F.lit(base).cast("long")))
+    if done:
+        parts.append(_read(spark, table, [done[e] for e in sorted(done)], schema).select(*schema.names, "epoch"))
+    if not parts:
         return _empty(spark, schema)
-    rows = _read(spark, table, [done[e] for e in sorted(done)], schema)
-    if len(done) == 1:
+    rows = reduce(DataFrame.unionByName, parts)
+    if len(done) + bool(bases) == 1:
         return rows.select(*schema.names)
     others = [c for c in schema.names if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "epoch").alias("_row"))

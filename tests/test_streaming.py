@@ -76,6 +76,17 @@ def test_replayed_epoch_leaves_table_unchanged(spark, staged):
     assert before == after
 
 
+def test_merged_changes_replace_earlier_epochs(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), "word string, count long"
+    for epoch in [0, 1, 2, 3, 4, 5, 5, 6, 7]:  # epoch 5 is replayed
+        rows = [(f"w{epoch % 3}", epoch), (f"only{epoch}", epoch)]
+        sinks.write_changes(spark.createDataFrame(rows, schema), table, epoch, ["word"], merge_every=3)
+    latest = sinks.latest_by_key(spark, table, jobs.WORD_COUNT, ["word"])
+    assert as_set(latest) == {("w0", 6), ("w1", 7), ("w2", 5)} | {(f"only{e}", e) for e in range(8)}
+    read = {path.split("/")[-3] for path in latest.inputFiles()}
+    assert read == {"base=5", "epoch=6", "epoch=7"}
+
+
 def test_counters_and_intervals_across_batches(spark, staged):
     src, dst, run = staged
     split_table(src, dst, "line_records", 3, 3)
