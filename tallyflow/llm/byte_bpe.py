@@ -26,7 +26,7 @@ WIDEST = 512
 MATRIX_CELLS = 2_000_000
 #: Characters of text whose words are held at once, and words remembered between texts.
 SLICE_CHARS = 1_000_000
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 class ByteBpe:
@@ -163,6 +163,10 @@ class ByteBpe:
         self._words.update(zip(new, self.encode_words([w.encode() for w in new])))
         return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32) for words in cut]
 
+    def forget(self) -> None:
+        """Free the remembered words; a Python worker outlives its task."""
+        self._words.clear()
+
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_words": {}}
 
@@ -196,6 +200,7 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
             ends = np.cumsum([0, *map(len, found)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                            pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
+        shared.value.forget()
 
     return docs.withColumn("token_ids", ids(F.col("text")))
 
