@@ -2,7 +2,10 @@
 
 Every window of ``WINDOW`` bytes is represented by the suffix that starts at
 its smallest byte gram, so equal windows of different documents meet at the
-same suffix and neighbouring windows share one. Each task sorts its suffixes
+same suffix and neighbouring windows share one. Common grams come last in the
+order of grams: where a passage of many documents runs on into different
+texts, windows are represented by a rare gram of those texts, so the suffixes
+that share a gram stay few. Each task sorts its suffixes
 and front-codes them: of each, only what follows the prefix it shares with the
 one before is kept. The runs of a bucket are combined by a loser tree that
 compares known common prefix lengths first and bytes only beyond them.
@@ -27,6 +30,9 @@ WINDOW, GRAM = 50, 12
 #: Text that one task sorts at once, and text whose suffixes one bucket gathers, in bytes.
 RUN_BYTES, BUCKET_BYTES = 4_000_000, 12_000_000
 PLACE_BITS = 24
+#: Grams are counted in one of ``SAMPLED`` slices of ``SLICE_BYTES``; those found ``COMMON`` times or more are common.
+SAMPLED, SLICE_BYTES, COMMON = 1000, 4096, 10
+LEVEL_BITS, SLOT_BITS = 4, 22
 NO_ID = 2 ** 63 - 1
 
 #: A suffix, the bytes before it that its windows cover, its document and its place there.
@@ -43,13 +49,8 @@ def no_cycle_search() -> Iterator[None]:
         gc.enable()
 
 
-def window_suffixes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same smallest gram: first and last window, place and hash of the gram.
-
-    data: texts one after the other, less than 2**24 bytes; ends: the end of each.
-    """
-    if len(data) < WINDOW:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes from each position on; data: at least that many bytes."""
     eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8")[:, 0]
     gram = eight[:-(GRAM - 8)] * np.uint64(0x9E3779B97F4A7C15)
     gram ^= gram >> np.uint64(32)
@@ -57,7 +58,52 @@ def window_suffixes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     gram *= np.uint64(0xD6E8FEB86659FD93)
     gram ^= gram >> np.uint64(32)
     gram *= np.uint64(0xD6E8FEB86659FD93)
-    del eight
+    return gram
+
+
+def slots(gram: np.ndarray) -> np.ndarray:
+    """Where a table of levels has the grams of some hashes."""
+    return (gram >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def gram_levels(docs: DataFrame) -> np.ndarray:
+    """How common grams are, by ``slots``: 0 for rare ones, and one level more for each doubling.
+
+    Levels only set the order of grams, so a wrong estimate never changes
+    which windows are found equal. docs: raw (binary).
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = np.frombuffer(b"".join(batch.column("slice").to_pylist()), np.uint8)
+            if len(data) >= GRAM:
+                gram, n = np.unique(gram_hashes(data), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"gram": gram.view(np.int64), "n": n})
+
+    drawn = F.filter(F.sequence(F.lit(0), F.floor(F.octet_length("raw") / SLICE_BYTES)),
+                     lambda i: F.pmod(F.xxhash64("draw", i), F.lit(SAMPLED)) == 0)
+    found = (docs.select("raw", F.rand(1).alias("draw")).select("raw", F.explode(drawn).alias("i"))
+             .select(F.substring("raw", (F.col("i") * SLICE_BYTES + 1).cast("int"), F.lit(SLICE_BYTES)).alias("slice"))
+             .mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= COMMON).toArrow())
+    level = np.minimum(np.log2(found["n"].to_numpy() / COMMON) + 1, (1 << LEVEL_BITS) - 1).astype(np.uint8)
+    levels = np.zeros(1 << SLOT_BITS, np.uint8)
+    np.maximum.at(levels, slots(found["gram"].to_numpy().view(np.uint64)), level)
+    return levels
+
+
+def window_suffixes(data: np.ndarray, ends: np.ndarray,
+                    levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with the same smallest gram: first and last window, place and rank of the gram.
+
+    data: texts one after the other, less than 2**24 bytes; ends: the end of each; levels: of ``gram_levels``.
+    """
+    if len(data) < WINDOW:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    gram = gram_hashes(data)
+    level = levels[slots(gram)]
+    common = np.flatnonzero(level)
+    gram >>= np.uint64(LEVEL_BITS)
+    gram[common] |= level[common].astype(np.uint64) << np.uint64(64 - LEVEL_BITS)
     low = np.uint64((1 << PLACE_BITS) - 1)
     least = (gram & ~low) | np.arange(len(gram), dtype=np.uint64)
     span, size = WINDOW - GRAM + 1, 1
@@ -226,7 +272,8 @@ def packed(ranges: list[tuple[int, int, int]]) -> np.ndarray:
     return np.stack([rows[:, 0], rows[:, 1] * 256 + rows[:, 2] - rows[:, 1]], axis=1)
 
 
-def _sorted_runs(texts: list[tuple[int, int, bytes]], buckets: int) -> Iterator[tuple[int, bytes, list[tuple[int, int, int]]]]:
+def _sorted_runs(texts: list[tuple[int, int, bytes]], buckets: int,
+                 levels: np.ndarray) -> Iterator[tuple[int, bytes, list[tuple[int, int, int]]]]:
     """Front-coded runs of some texts by bucket, and what repeats a smaller document of the same run.
 
     texts: document, place of the text in it, bytes. Of suffixes that are
@@ -234,9 +281,9 @@ def _sorted_runs(texts: list[tuple[int, int, bytes]], buckets: int) -> Iterator[
     """
     data = b"".join(t for _, _, t in texts)
     ends = np.cumsum([len(t) for _, _, t in texts])
-    first, last, place, gram = window_suffixes(np.frombuffer(data, np.uint8), ends)
+    first, last, place, gram = window_suffixes(np.frombuffer(data, np.uint8), ends, levels)
     text = np.searchsorted(ends, first, "right")
-    bucket = ((gram >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+    bucket = ((gram >> np.uint64(PLACE_BITS)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
     starts = np.concatenate([[0], ends[:-1]])
@@ -285,13 +332,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     total = docs.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
+    levels = docs.sparkSession.sparkContext.broadcast(gram_levels(docs))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((NO_ID if i is None else i, t) for b in batches
                 for i, t in zip(b.column("doc_id").to_pylist(), b.column("raw").to_pylist()))
         for group in _pieces(rows):
             with no_cycle_search():
-                found = [(b, run, packed(repeats).tobytes()) for b, run, repeats in _sorted_runs(group, buckets)]
+                found = [(b, run, packed(repeats).tobytes()) for b, run, repeats in _sorted_runs(group, buckets, levels.value)]
             for bucket, run, local in found:
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int64()), "run": pa.array([run]),
                                                   "repeats": pa.array([local])})

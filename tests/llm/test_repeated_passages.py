@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tallyflow.llm import repeated_passages as rp
 
 
@@ -35,6 +37,7 @@ def corpus(rng):
 
 
 def test_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(rp, "SAMPLED", 2)
     rows = corpus(random.Random(4))
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, raw string").repartition(5)
     assert sorted(tuple(r) for r in rp.remove_repeated_passages(df).collect()) == plain(rows)
@@ -45,7 +48,7 @@ def test_pieces_and_many_small_runs(monkeypatch):
     rows = [(i, (t or "").encode()) for i, t in corpus(random.Random(5))]
     runs, found = [], set()
     for group in rp._pieces(iter(rows)):
-        for _, run, repeats in rp._sorted_runs(group, 1):
+        for _, run, repeats in rp._sorted_runs(group, 1, np.zeros(1 << rp.SLOT_BITS, np.uint8)):
             runs.append(run)
             found.update(repeats)
     before, in_order = b"", list(rp.merged([rp.decoded(r) for r in runs]))
@@ -67,3 +70,25 @@ def test_odd_rows(spark):
     got = rp.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in got) == [(0, 70, 1), (3, 0, 0), (5, 0, 0), (5, 0, 0)]
     assert rp.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def largest_group(texts, levels):
+    """Most suffixes that start with one gram."""
+    runs = [rp.decoded(run) for _, run, _ in rp._sorted_runs(texts, 1, levels)]
+    sizes = [0]
+    for shared, _ in rp.merged(runs):
+        sizes.append(0 if shared < rp.GRAM else sizes.pop())
+        sizes[-1] += 1
+    return max(sizes)
+
+
+def test_a_passage_of_many_documents_makes_no_large_group(spark, monkeypatch):
+    # Random letters made for the test around one shared passage.
+    monkeypatch.setattr(rp, "SAMPLED", 1)
+    rng = random.Random(6)
+    letters = lambda n: bytes(rng.choices(range(97, 123), k=n))
+    passage = letters(200)
+    texts = [(i, 0, letters(60) + passage + letters(60)) for i in range(3000)]
+    levels = rp.gram_levels(spark.createDataFrame([(t,) for _, _, t in texts], "raw binary"))
+    assert largest_group(texts, np.zeros_like(levels)) > 2500
+    assert largest_group(texts, levels) < 50
