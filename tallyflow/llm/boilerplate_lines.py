@@ -8,9 +8,10 @@ threshold get an exact count before anything is removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.exact_dedup import ASCII_SPACE
 from tallyflow.llm.stored import stored
 
 MIN_SITES = 10
@@ -19,6 +20,11 @@ SKETCH_BITS = 10
 BAND = 0.15
 
 
+def bare(line: Column) -> Column:
+    """A line without the ASCII white space around it, such as the carriage return of a CRLF line end."""
+    return F.trim(line, F.lit(ASCII_SPACE))
+
+
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of the lines that occur on at least ``min_sites`` sites.
 
@@ -37,20 +43,20 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     """Documents without the lines that ``min_sites`` or more sites share.
 
     docs: doc_id, text, source (the site) and any other columns, which are
-    ignored. Lines are compared without surrounding blanks; blank lines are
+    ignored. Lines are compared without surrounding ASCII white space; blank lines are
     never boilerplate. Returns doc_id, text, n_lines and n_removed for every
     row. A null text stays null with 0 lines. Rows that repeat a doc_id are
     each cleaned. An empty table gives an empty result.
     """
-    key = F.xxhash64(F.trim(F.col("part")))
+    key = F.xxhash64(bare(F.col("part")))
     lines = stored(docs.where("text IS NOT NULL")
                    .select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n")).alias("part"))
-                   .where(F.trim("part") != "").select("doc_id", "site", key.alias("line")), "lines")
+                   .where(bare(F.col("part")) != "").select("doc_id", "site", key.alias("line")), "lines")
     shared = stored(shared_lines(lines, min_sites), "shared-lines")
     per_doc = (lines.join(shared, "line").groupBy(F.col("doc_id").alias("with_id"))
                .agg(F.collect_set("line").alias("drop")))
     parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda p: ~F.array_contains("drop", F.xxhash64(F.trim(p))))
+    kept = F.filter(parts, lambda p: ~F.array_contains("drop", F.xxhash64(bare(p))))
     return (docs.select("doc_id", "text").join(per_doc, F.col("doc_id").eqNullSafe(F.col("with_id")), "left")
             .select("doc_id", F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
                     F.when(F.col("drop").isNull(), parts).otherwise(kept).alias("rest"))

@@ -22,3 +22,10 @@ def test_matches_exact_site_counts(spark):
 
 def test_empty_table(spark):
     assert remove_shared_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_line_ends_and_tabs_do_not_set_lines_apart(spark):
+    ends = ["", "\r", "\t", " \r"]
+    rows = [(i, f"own {i}\r\n\r\n\tshared{ends[i % 4]}", f"s{i}", None) for i in range(12)]
+    got = remove_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in got) == [(i, f"own {i}\r\n\r", 1) for i in range(12)]
