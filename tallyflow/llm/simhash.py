@@ -243,7 +243,12 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, max_bits: int = M
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group: the row with the group's smallest doc_id, whole."""
-    heads = (group_near_duplicates(docs, words, max_bits)
-             .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("head")).distinct())
-    return docs.join(heads, F.col("doc_id").eqNullSafe(F.col("head")), "left_semi")
+    """One document of each group: the row with the group's smallest doc_id, whole.
+
+    Null doc_ids come last; of rows that share the smallest doc_id, one stays.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.select(F.struct(*docs.columns).alias("whole"), order.alias("place")), "numbered-documents")
+    heads = (group_near_duplicates(rows.select(F.col("place").alias("doc_id"), "whole.text"), words, max_bits)
+             .where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.row").alias("head")))
+    return rows.join(heads, F.col("place.row") == F.col("head"), "left_semi").select("whole.*")

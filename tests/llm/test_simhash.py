@@ -90,3 +90,12 @@ def test_groups_of_documents(spark):
         (0, 0), (2, 2), (2, 2), (3, 3), (4, 2), (5, 5), (7, 3), (9, 3)]
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.group_near_duplicates(empty).count() == 0
+
+
+def test_one_row_of_a_group_stays_where_doc_ids_repeat(spark):
+    # Random words made for the test.
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(str(rng.randrange(10 ** 6)) for _ in range(200)) for _ in range(4))
+    rows = [(1, a), (1, a), (4, a), (None, b), (None, b), (None, c), (2, c), (1, d)]
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r.text, r.doc_id or 0) for r in got.collect()) == sorted([(a, 1), (b, 0), (c, 2), (d, 1)])
