@@ -4,10 +4,13 @@ A random walk over a text (the CGK embedding) turns a small edit distance into
 a small Hamming distance. Windows as long as the items are embedded, and
 repeated samples of a few embedded characters are hashed: a window that
 hashes like an item becomes a candidate, which an exact edit distance settles.
+Items too short for that are found as whole words, without edits.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -20,9 +23,12 @@ from pyspark.sql import functions as F
 
 #: Edits allowed per character of an item.
 MAX_EDITS = 0.1
-#: Shortest item that is looked for, in bytes: shorter ones occur by chance.
+#: Shortest item that is looked for with edits, in bytes: other text comes near shorter ones by chance.
 SHORTEST = 24
 GRAM = 8
+#: Letters of scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+ASCII_WORD = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
 #: Items of one class are at most this much longer than its window.
 CLASS_RATIO = 1.15
 STRIDE, COARSE = 3, 16
@@ -39,6 +45,12 @@ def normal_form(text: str | None) -> bytes:
     return " ".join((text or "").lower().split()).encode()
 
 
+def inside_word(text: bytes, at: int) -> bool:
+    """Whether the characters before and after a place belong to one word."""
+    sides = text[max(0, at - 4):at].decode(errors="ignore")[-1:], text[at:at + 4].decode(errors="ignore")[:1]
+    return all(c and unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in sides)
+
+
 def least_edits(item: bytes, region: bytes) -> int:
     """Smallest edit distance between ``item`` and any substring of ``region``."""
     masks: dict[int, int] = {}
@@ -122,6 +134,12 @@ class ItemFinder:
             if not self.classes or len(items[i]) > CLASS_RATIO * self.classes[-1].width:
                 self.classes.append(LengthClass(len(items[i]), [], seed=len(self.classes)))
             self.classes[-1].items.append(i)
+        #: Short items by the size of their head, at most eight bytes, and the head as a number.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, t in enumerate(items):
+            if 0 < len(t) < SHORTEST:
+                head = t[:8]
+                self.short.setdefault(len(head), {}).setdefault(int.from_bytes(head, "little"), []).append(i)
         #: Per hash of a gram: the classes, as bits, whose items contain it.
         self.grams = np.zeros(1 << HIT_BITS, np.uint64)
         for c, own in enumerate(self.classes):
@@ -152,16 +170,37 @@ class ItemFinder:
         dense = COARSE * np.flatnonzero(total[last] - total[first] >= own.fewest)
         return np.minimum((dense[:, None] + np.arange(0, COARSE, STRIDE)).ravel(), size - 1)
 
+    def _whole_words(self, texts: list[bytes], begins: np.ndarray, data: np.ndarray) -> set[tuple[int, int, int]]:
+        """(text, item, 0) for each short item that stands in a text as whole words."""
+        found: set[tuple[int, int, int]] = set()
+        if not self.short:
+            return found
+        word = ASCII_WORD[data]
+        start = np.concatenate([[True], ~(word[1:] & word[:-1])])
+        padded = np.concatenate([data, np.zeros(7, np.uint8)])
+        eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view("<u8")[:, 0]
+        for size, known in self.short.items():
+            heads = eight & np.uint64((1 << 8 * size) - 1)
+            places = np.flatnonzero(start & np.isin(heads, np.array(list(known), np.uint64)))
+            owners = np.searchsorted(begins, places, "right") - 1
+            for text, at, head in zip(owners.tolist(), (places - begins[owners]).tolist(), heads[places].tolist()):
+                for item in known[head]:
+                    end = at + len(self.items[item])
+                    if ((text, item, 0) not in found and texts[text][at:end] == self.items[item]
+                            and not inside_word(texts[text], at) and not inside_word(texts[text], end)):
+                        found.add((text, item, 0))
+        return found
+
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """(text, item, edits) for each item that each text holds; texts are in normal form."""
         ends = np.cumsum([len(t) + 1 for t in texts])
         begins = np.concatenate([[0], ends[:-1]])
         data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
+        found = list(self._whole_words(texts, begins, data))
         grams, size = self.grams[gram_hashes(data)], len(data)
         held = np.flatnonzero(grams)
         grams = grams[held]
         data = np.concatenate([data, np.zeros(2 * max([0, *(c.width for c in self.classes)]) + 1, np.uint8)])
-        found = []
         for c, own in enumerate(self.classes):
             starts = self._windows(held, grams, size, c)
             places: dict[tuple[int, int], list[int]] = {}
@@ -225,8 +264,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     Returns doc_id, item_id and edits, the edit distance between the item and
     the most similar passage, wherever that is at most ``max_edits`` times
     the item's bytes. Texts are compared in lower case with single spaces.
-    Null and empty documents contain nothing; items under 24 bytes are not
-    looked for. Rows that repeat a doc_id or an item are each reported.
+    Items under 24 bytes are found as whole words only, without edits. Null and
+    empty documents contain nothing, and empty items are in none. Rows that repeat a doc_id or an item are each reported.
 
     Tasks hold the items of one pass, at most about ``PASS_BYTES``; a larger
     benchmark takes several passes over the documents.

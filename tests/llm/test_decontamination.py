@@ -65,3 +65,10 @@ def test_tables(spark):
     assert sorted(r.doc_id for r in drop_contaminated(clean, bench).collect()) == [1, 2, 3, 4]
     assert drop_contaminated(docs, bench.limit(0)).count() == len(rows)
     assert find_benchmark_items(docs.limit(0), bench).count() == 0
+
+
+def test_short_items_are_found_as_whole_words():
+    items = [normal_form(t) for t in ["Blue whale", "7", "été", "東京の首都は", "a rather short item", "", "of"]]
+    texts = [normal_form(t) for t in ["The blue  WHALE.", "blue whales, 17 and 70", "répété; l'été", "日本の東京の首都はどこ", "(7)",
+                                      "A rather short item", "", "often; roof; of"]]
+    assert sorted(ItemFinder(items).find(texts)) == [(0, 0, 0), (2, 2, 0), (3, 3, 0), (4, 1, 0), (5, 4, 0), (7, 6, 0)]
