@@ -11,6 +11,7 @@ from tallyflow.llm import byte_bpe, decontamination, exact_dedup, language_id, q
 from tallyflow.llm.boilerplate_lines import remove_shared_lines
 from tallyflow.llm.page_text import extract_main_text
 from tallyflow.llm.repeated_passages import remove_repeated_passages
+from tallyflow.llm.word_model import score_texts, train_word_model
 from tallyflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -93,3 +94,9 @@ def tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) ->
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a word model that a tenth of the documents is held out from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(10, 0).alias("held_out"), "text")
+    return score_texts(docs, train_word_model(docs.where("NOT held_out")))

@@ -30,6 +30,8 @@ RATIO = 10
 BLOCKS = 1 << 22
 WORDS_PER_BLOCK = 2
 BITS = 6
+#: Words whose edits one task generates.
+TASK_WORDS = 100_000
 
 _RANDOM = np.random.default_rng(20)
 CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -180,9 +182,10 @@ def _generated(letters: np.ndarray, alphabet: np.ndarray, filters: Filters) -> I
                 yield same[rows], edited
 
 
-def _near_words(vocabulary: DataFrame, blocks: DataFrame, bits: dict[int, int], alphabet: np.ndarray) -> DataFrame:
+def _near_words(vocabulary: DataFrame, blocks: DataFrame, bits: dict[int, int], alphabet: np.ndarray,
+                tasks: int) -> DataFrame:
     """All pairs of words one edit apart, each once: word, n, other and other_n."""
-    found = []
+    found, dealt = [], vocabulary.select("word", "n").repartition(tasks, "word")
     for ranges in _passes(bits):
         shared = vocabulary.sparkSession.sparkContext.broadcast(_loaded(blocks, bits, ranges))
 
@@ -198,7 +201,7 @@ def _near_words(vocabulary: DataFrame, blocks: DataFrame, bits: dict[int, int],
                             pa.array(source, pa.string()), pa.array([counts[w] for w in source], pa.int64()),
                             pa.array(_spelled(edited), pa.string())], ["word", "n", "other"])
 
-        found.append(vocabulary.select("word", "n").mapInArrow(edits, "word string, n long, other string"))
+        found.append(dealt.mapInArrow(edits, "word string, n long, other string"))
     positives = found[0]
     for more in found[1:]:
         positives = positives.unionByName(more)
@@ -226,8 +229,8 @@ def group_spelling_variants(words: DataFrame) -> DataFrame:
     alphabet = np.array(sorted(ord(r.letter) for r in letters), np.uint8)
     blocks = stored(_filter_blocks(vocabulary, bits), "word-filters")
 
-    near = _near_words(vocabulary, blocks, bits, alphabet)
-    near = stored(near, "near-words")
+    tasks = 1 + sum(r.words for r in sizes) // TASK_WORDS
+    near = stored(_near_words(vocabulary, blocks, bits, alphabet, tasks), "near-words")
     both = near.select("word", "n", "other", "other_n").unionByName(near.select(
         F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
     alone = vocabulary.select("word", "n", F.lit(None).cast("string").alias("other"), F.lit(None).cast("long").alias("other_n"))
