@@ -16,11 +16,11 @@ the rest, so the vocabulary has no bound.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,24 +37,37 @@ SMOOTH = 0.1
 HISTORY = 3
 #: Logarithms of the number of weight rows: for classes, and for members.
 CLASS_ROWS, MEMBER_ROWS = 16, 17
-ROUNDS = 3
+ROUNDS = 2
 TASK_TOKENS = 4_000_000
 RATE = 0.06
 STEP = 4096
-#: Tokens of short texts that are scored together.
-GROUP = 1 << 16
+#: Bytes of text that are encoded together.
+SLICE = 1 << 22
 CHUNK = 4096
-FLUSH = 500_000
 END = b""
 SCORED = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _START, _END, _FIRST = range(3)
 _HASH = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63],
                  np.uint64)
+UP_TO = np.triu(np.ones((SIDE, SIDE), np.float32))
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """The words of a text between ASCII white space, with A-Z lower-cased."""
-    return (text or "").encode().lower().split()
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words between ASCII white space, with A-Z lower-cased: all of them in a row, and how many each text has."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, ends = parts.flatten(), np.cumsum(pc.list_value_length(parts).to_numpy())
+    real = pc.greater(pc.binary_length(words), 0)            # white space at the ends of a text leaves empty words
+    before = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))]
+    return words.filter(real).cast(pa.binary()), np.diff(before[np.r_[0, ends]])
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts of about SLICE bytes together."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // SLICE
+    cuts = np.r_[0, np.flatnonzero(np.diff(size)) + 1, len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield texts.slice(a, b - a)
 
 
 def _shared_slot(word: bytes) -> int:
@@ -70,7 +83,7 @@ class WordModel:
 
     def __init__(self, frequent: list[tuple[bytes, int]], texts: int, shared_mass: np.ndarray):
         n = len(frequent)
-        self.ids = {word: i + _FIRST for i, (word, _) in enumerate(frequent)}
+        self.frequent = pa.array([word for word, _ in frequent], pa.binary())
         self.others = n + _FIRST
         self.counts = np.array([0, texts, *(c for _, c in frequent)] + [0] * len(shared_mass), np.int64)
         self.slots = np.array([OWN, OWN, *(i if i < OWN else OWN + 1 + _shared_slot(w) for i, (w, _) in enumerate(frequent)),
@@ -84,22 +97,23 @@ class WordModel:
         self.member_prior = np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
         self.weights = np.zeros(((1 << CLASS_ROWS) + (1 << MEMBER_ROWS), SIDE), np.float32)
 
-    def encoded(self, words: list[bytes]) -> np.ndarray:
-        """Word numbers of a text between its start marks and its end; rare words have the number of their slot."""
-        ids, others = self.ids, self.others
-        return np.array([_START] * HISTORY + [ids.get(w) or others + _shared_slot(w) for w in words] + [_END])
+    def encoded(self, words: pa.Array, sizes: np.ndarray) -> np.ndarray:
+        """Word numbers of texts, each between its start marks and its end; rare words have the number of their slot."""
+        found = pc.fill_null(pc.index_in(words, self.frequent), -1).to_numpy().astype(np.int64) + _FIRST
+        rare = np.flatnonzero(found < _FIRST)
+        found[rare] = [self.others + _shared_slot(w) for w in words.take(pa.array(rare)).to_pylist()]
+        ids = np.full(len(found) + len(sizes) * (HISTORY + 1), _START)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        ids[np.arange(len(found)) + text * (HISTORY + 1) + HISTORY] = found
+        ids[np.cumsum(sizes + HISTORY + 1) - 1] = _END
+        return ids
 
     def _tables(self) -> tuple[np.ndarray, np.ndarray]:
         return self.weights[:1 << CLASS_ROWS], self.weights[1 << CLASS_ROWS:]
 
-    def log_slots(self, texts: list[np.ndarray], rate: float = 0.0, seed: int = 0) -> np.ndarray:
-        """Natural log probability of each token's slot, end included, over all texts; learns from them at a rate above 0."""
-        ids = np.concatenate(texts)
-        real = np.ones(len(ids), bool)
-        starts = np.cumsum([0, *map(len, texts[:-1])])
-        for i in range(HISTORY):
-            real[starts + i] = False
-        at = np.flatnonzero(real)
+    def log_slots(self, ids: np.ndarray, rate: float = 0.0, seed: int = 0) -> np.ndarray:
+        """Natural log probability of the slot of each token, ends included; learns from them at a rate above 0."""
+        at = np.flatnonzero(ids != _START)
         hashes = ids.astype(np.uint64) + np.uint64(1)
         slots, out, rng = self.slots[ids[at]], np.empty(len(at)), np.random.default_rng(seed)
         classes, members = self._tables()
@@ -124,52 +138,32 @@ def _softmax(table: np.ndarray, features: np.ndarray, prior: np.ndarray, truth:
     is estimated by one outcome drawn from the model for each token.
     """
     rows = features.astype(np.int64)
-    odds = table.take(rows[0], axis=0, mode="clip") + prior
+    odds = table.take(rows[0], axis=0, mode="clip")
+    odds += prior
     for row in rows[1:]:
         odds += table.take(row, axis=0, mode="clip")
-    odds -= odds.max(axis=1, keepdims=True)
-    np.exp(odds, out=odds)
-    odds /= odds.sum(axis=1, keepdims=True)
-    found = np.log(np.maximum(odds[np.arange(len(truth)), truth], 1e-30))
+    np.exp(np.minimum(odds, 80, out=odds), out=odds)
+    below = odds @ UP_TO                              # running sums; products are faster here than cumsum
+    total = below[:, -1]
+    found = np.log(np.maximum(odds[np.arange(len(truth)), truth] / total, 1e-30))
     if rate:
-        drawn = (np.cumsum(odds, axis=1) < rng.random(len(truth), np.float32)[:, None]).sum(axis=1).clip(max=SIDE - 1)
-        step = (rate / np.sqrt(np.bincount(rows.ravel(), minlength=len(table))[rows])).astype(np.float32)
-        flat = table.reshape(-1)
-        np.add.at(flat, (rows * SIDE + truth).ravel(), step.ravel())
-        np.add.at(flat, (rows * SIDE + drawn).ravel(), -step.ravel())
+        passed = below < (total * rng.random(len(truth), np.float32))[:, None]
+        drawn = (passed.astype(np.float32) @ UP_TO[:, -1]).astype(np.int64).clip(max=SIDE - 1)
+        step = (rate / np.sqrt(np.bincount(rows.ravel())[rows].ravel().astype(np.float32))).astype(np.float32)
+        flat, rows = table.reshape(-1), rows * SIDE
+        np.add.at(flat, (rows + truth).ravel(), step)
+        np.add.at(flat, (rows + drawn).ravel(), -step)
     return found
 
 
-def _grouped(texts: Iterable[str | None], model: WordModel) -> Iterator[tuple[list[list[bytes]], list[np.ndarray]]]:
-    """Texts, as words and as numbers, in groups of about GROUP tokens."""
-    words, ids, size = [], [], 0
-    for text in texts:
-        words.append(tokens(text))
-        ids.append(model.encoded(words[-1]))
-        size += len(ids[-1])
-        if size >= GROUP:
-            yield words, ids
-            words, ids, size = [], [], 0
-    if ids:
-        yield words, ids
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word occurs in all texts: word (binary) and n. The empty word stands for the ends of texts."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
         for batch in batches:
-            found[END] += batch.num_rows
-            for text in batch["text"].to_pylist():
-                found.update(tokens(text))
-                if len(found) > FLUSH:
-                    yield told(found)
-                    found.clear()
-        yield told(found)
-
-    def told(found: Counter[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                                          ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([END], pa.binary()), pa.array([batch.num_rows], pa.int64())],
+                                             ["word", "n"])
+            found = pc.value_counts(split_words(batch["text"])[0])
+            yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"])
 
     return docs.select("text").mapInArrow(counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -198,8 +192,8 @@ def _trained(model: WordModel, docs: DataFrame, tasks: int) -> WordModel:
         before = local.weights
         local.weights = before.copy()
         try:
-            for number, (_, ids) in enumerate(_grouped((t for b in batches for t in b["text"].to_pylist()), local)):
-                local.log_slots(ids, RATE, number)
+            for number, texts in enumerate(part for batch in batches for part in _slices(batch["text"])):
+                local.log_slots(local.encoded(*split_words(texts)), RATE, number)
             change = (local.weights - before).astype(np.float16)
         finally:
             local.weights = before          # the next task of this worker starts from the shared weights
@@ -256,6 +250,30 @@ def train_word_model(docs: DataFrame) -> Corpus:
     return Corpus(model, words.where(_size_class(F.col("n")) < least), whole[0], whole[1])
 
 
+def _scored(texts: pa.Array, model: WordModel, counted: np.ndarray, spread: np.ndarray) -> pa.StructArray:
+    """What a task can tell of each text without the counts of rare words, and those words."""
+    words, sizes = split_words(texts)
+    ids = model.encoded(words, sizes)
+    slots = model.log_slots(ids) / np.log(10)
+    ids = ids[ids != _START]
+    starts = np.cumsum(np.r_[0, sizes[:-1] + 1])
+    frequent = ids < model.others
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts)
+
+    rare = np.flatnonzero(~frequent[ids != _END])
+    by_text = pa.table({"text": np.repeat(np.arange(len(sizes)), sizes)[rare], "word": words.take(pa.array(rare))}).group_by(
+        ["text", "word"], use_threads=False).aggregate([([], "count_all")]).sort_by("text").combine_chunks()
+    ends = np.searchsorted(by_text["text"].to_numpy(), np.arange(len(sizes) + 1)).astype(np.int32)
+    listed = pa.StructArray.from_arrays([pa.concat_arrays(by_text[c].chunks or [pa.array([], kind)]) for c, kind in (
+        ("word", pa.binary()), ("count_all", pa.int64()))], ["word", "n"])
+    return pa.StructArray.from_arrays(
+        [pa.array(sizes + 1), pa.array(summed((model.counts[ids] > 0).astype(np.int64))),
+         pa.array(summed(np.where(frequent, counted[ids], 0))), pa.array(summed(slots - spread[ids])),
+         pa.ListArray.from_arrays(pa.array(ends), listed)], ["n_tokens", "known", "counted", "slots", "rare"])
+
+
 def score_texts(docs: DataFrame, corpus: Corpus) -> DataFrame:
     """Log probability of whole texts.
 
@@ -267,7 +285,6 @@ def score_texts(docs: DataFrame, corpus: Corpus) -> DataFrame:
     rows are scored each for itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(corpus.model)
-    logs = np.log(10)
 
     @F.arrow_udf("struct<n_tokens: long, known: long, counted: double, slots: double, rare: array<struct<word: binary, n: long>>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -275,22 +292,7 @@ def score_texts(docs: DataFrame, corpus: Corpus) -> DataFrame:
         counted = np.log10(model.counts + SMOOTH)
         spread = np.log10(model.mass)[model.slots]
         for batch in batches:
-            rows = []
-            for words, texts in _grouped(batch.to_pylist(), model):
-                slots = model.log_slots(texts) / logs
-                at = 0
-                for of_text, ids in zip(words, texts):
-                    ids = ids[HISTORY:]
-                    frequent = ids < model.others
-                    rare = Counter(of_text[i] for i in np.flatnonzero(~frequent))
-                    rows.append({"n_tokens": len(ids), "known": int((model.counts[ids] > 0).sum()),
-                                 "counted": float(counted[ids[frequent]].sum()),
-                                 "slots": float(slots[at:at + len(ids)].sum() - spread[ids].sum()),
-                                 "rare": [{"word": w, "n": n} for w, n in rare.items()]})
-                    at += len(ids)
-            yield pa.array(rows, pa.struct([
-                ("n_tokens", pa.int64()), ("known", pa.int64()), ("counted", pa.float64()), ("slots", pa.float64()),
-                ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))]))
+            yield pa.concat_arrays([_scored(part, model, counted, spread) for part in _slices(batch)])
 
     kept = [c for c in docs.columns if c not in ("text", *SCORED)]
     texts = stored(docs.select(F.struct(F.lit(True).alias("text"), *kept).alias("doc"), scored(F.col("text")).alias("found"))

@@ -3,12 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.llm import word_model
 from tallyflow.llm.queries import word_scores
-from tallyflow.llm.word_model import END, score_texts, tokens, train_word_model
+from tallyflow.llm.word_model import END, score_texts, split_words, train_word_model
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -20,6 +21,10 @@ def sentences(seed, n):
     return [" ".join(rng.choice(kinds[i % 2]) for _ in range(rng.randint(5, 60))) for i in range(n)]
 
 
+def tokens(text):
+    return (text or "").encode().lower().split()
+
+
 def base(text, counts):
     total = sum(counts.values())
     found = tokens(text) + [END]
@@ -27,6 +32,12 @@ def base(text, counts):
     return len(found), sum(counts[w] > 0 for w in found), total, score
 
 
+def test_words_of_texts():
+    texts = [" a B\x0b\x0cc\r\n", None, "", "\t", "É\x1cx\x85y\xa0Z d", "end "]
+    words, sizes = split_words(pa.array(texts))
+    assert words.to_pylist() == [w for t in texts for w in tokens(t)] and list(sizes) == [len(tokens(t)) for t in texts]
+
+
 @pytest.mark.parametrize("frequent", [word_model.FREQUENT, 30, 0])
 def test_counts_and_base_score_equal_brute_force(spark, monkeypatch, frequent):
     monkeypatch.setattr(word_model, "FREQUENT", frequent)
@@ -47,12 +58,15 @@ def test_probabilities_of_all_next_words_sum_to_one(spark):
     corpus = train_word_model(spark.createDataFrame([(i, t, "x") for i, t in enumerate(train)], SCHEMA))
     vocabulary = sorted({w for t in train for w in tokens(t)})
     model = corpus.model
-    start = model.encoded([b"red1", b"red2"])[:-1]
+    def encoded(*words):
+        return model.encoded(pa.array(words, pa.binary()), np.array([len(words)]))
+
+    start = encoded(b"red1", b"red2")[:-1]
     total = 0.0
-    counts = dict(zip(model.ids, model.counts[2:]))
+    counts = dict(zip(model.frequent.to_pylist(), model.counts[2:]))
     for word in [*vocabulary, None]:
-        last = model.encoded([word])[word_model.HISTORY] if word else 1
-        slot = model.log_slots([np.append(start, last)])[-1]
+        last = encoded(word)[word_model.HISTORY] if word else 1
+        slot = model.log_slots(np.append(start, last))[-1]
         n = counts[word] if word else len(train)
         total += math.exp(slot) * (n + 0.1) / model.mass[model.slots[last]]
     assert 0.98 < total <= 1.0001          # the rest is left for unseen words
