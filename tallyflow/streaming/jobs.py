@@ -26,6 +26,7 @@ from tallyflow.session import run_folder
 from tallyflow.sources.exchange import publish, subscribe
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming import sinks
+from tallyflow.streaming.records import state_on_disk, stream_record_values
 from tallyflow.streaming.runner import run_available
 
 
@@ -234,14 +235,17 @@ FEED_VALUES = T.StructType([T.StructField("conn_id", T.StringType()),
 def value_feed_records(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The value server's replies: per connection, each value that sets or
-    ties its running min or max. Each micro-batch appends its parsed values to
-    a durable table and the replies follow from that table, so a value that
-    arrives late takes its place in ``seq`` order and no state is kept."""
+    ties its running min or max. Extremes are kept between micro-batches, and
+    only values that are records when they arrive are written. The replies are
+    found among these, so a value that arrives late takes its place in ``seq``
+    order and ends the records behind it that it beats."""
     run = _run_dir(spark, run_dir, "value_feed_records")
     values = (stream_table(spark, data_dir, "reading_feed", max_files_per_trigger)
               .select("conn_id", "seq", parse_number("raw").alias("value")))
-    run_available(values, f"{run}/checkpoint", "append", _epoch_sink(f"{run}/values"))
-    records = record_values(sinks.all_rows(spark, f"{run}/values", FEED_VALUES), "value", "seq", ["conn_id"],
+    with state_on_disk(spark):
+        run_available(stream_record_values(values, "value", "seq", ["conn_id"]), f"{run}/checkpoint", "append",
+                      _epoch_sink(f"{run}/candidates"))
+    records = record_values(sinks.all_rows(spark, f"{run}/candidates", FEED_VALUES), "value", "seq", ["conn_id"],
                             distinct_on=["conn_id", "seq"])
     return records.select("conn_id", "seq", "value", "is_min", "is_max")
 
