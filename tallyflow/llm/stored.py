@@ -1,19 +1,5 @@
 """Intermediate results that outlive the executors that computed them."""
 
-from __future__ import annotations
+from tallyflow.session import stored
 
-from pyspark.sql import DataFrame
-
-from tallyflow.session import run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and read it back.
-
-    Later stages then start from files that every executor can read, so a
-    lost executor costs no recomputation, and values such as generated row
-    numbers stay as they were first written.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
