@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.common import col_of
+from tallyflow.functions.json_tree import first_wins, read_deep
 
 ENTRY_TYPE = T.StructType([
     T.StructField("key", T.StringType()),
@@ -75,7 +76,6 @@ def _reject_constant(name):
 
 _DECODER = json.JSONDecoder(parse_float=decimal.Decimal, parse_constant=_reject_constant,
                             object_pairs_hook=_Object)
-_scan = _DECODER.scan_once
 _scan_string = json.decoder.scanstring
 
 
@@ -130,10 +130,13 @@ def _clean_text(v: str) -> str:
         return v.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
 
 
-def _value(s: str, i: int):
+def _value(s: str, i: int, decoder: json.JSONDecoder = _DECODER):
     try:
-        return _scan(s, i)
-    except (StopIteration, ValueError, RecursionError) as exc:
+        try:
+            return decoder.scan_once(s, i)
+        except RecursionError:
+            return read_deep(s, i, decoder)
+    except (StopIteration, ValueError) as exc:
         raise _Invalid() from exc
 
 
@@ -163,10 +166,7 @@ def _array_spans(s: str, i: int):
 
 
 def _array_entry(s: str, j: int, spans: bool) -> tuple[dict, int]:
-    try:
-        values, end = _FLOAT_DECODER.scan_once(s, j)
-    except (StopIteration, ValueError, RecursionError) as exc:
-        raise _Invalid() from exc
+    values, end = _value(s, j, _FLOAT_DECODER)
     types = [_TYPE_NAMES[type(v)] for v in values]
     nums = [_as_double(v) if t == "number" else None for v, t in zip(values, types)]
     starts = ends = None
@@ -233,7 +233,7 @@ def view_of(text, spans: bool = False):
             return {"kind": "object", "end": end, "entries": entries}
         v, end = _value(text, i)
         return {"kind": _json_type(v), "end": end, "entries": None}
-    except (_Invalid, RecursionError):
+    except _Invalid:
         return {"kind": "invalid", "end": None, "entries": None}
 
 
@@ -259,14 +259,7 @@ def json_view(c, spans: bool = False) -> Column:
     return (_view_spans_once if spans else _view_once)(col_of(c))
 
 
-def _first_wins(pairs):
-    obj = {}
-    for k, v in pairs:
-        obj.setdefault(k, v)
-    return obj
-
-
-_CANON_DECODER = json.JSONDecoder(parse_constant=_reject_constant, object_pairs_hook=_first_wins)
+_CANON_DECODER = json.JSONDecoder(parse_constant=_reject_constant, object_pairs_hook=first_wins)
 
 
 def _skeleton(value, nums: list) -> str:
@@ -295,15 +288,13 @@ def _skeleton(value, nums: list) -> str:
 
 
 def canonical_of(text):
-    """(valid, skeleton, nums) of one document; fails on one too deep to parse."""
+    """(valid, skeleton, nums) of one document, however deep."""
     if text is None:
         return {"valid": False, "skeleton": None, "nums": None}
     try:
-        value, _ = _CANON_DECODER.raw_decode(text, _skip(text, 0))
-    except ValueError:
+        value, _ = _value(text, _skip(text, 0), _CANON_DECODER)
+    except _Invalid:
         return {"valid": False, "skeleton": None, "nums": None}
-    except RecursionError as e:
-        raise ValueError(f"a JSON document of {len(text)} characters is nested too deeply to compare") from e
     nums: list = []
     return {"valid": True, "skeleton": _skeleton(value, nums), "nums": nums}
 
