@@ -169,3 +169,16 @@ def changes(old: object, new: object, same_number: Callable[[float, float], bool
                            "new_value": render(b[key]) if key in b else None}
         elif kind(a) != kind(b) or not (same_number(as_double(a), as_double(b)) if kind(a) == "number" else a == b):
             yield {"path": path, "change": "changed", "old_value": render(a), "new_value": render(b)}
+
+
+def members(text: str) -> Iterator[tuple[str, int, int, object]]:
+    """Each member of the object that ``text`` holds: key, start and end of the value, and the value."""
+    at = skip_blanks(text, skip_blanks(text, 0) + 1)
+    while text[at:at + 1] != "}":
+        keys: list[str] = []
+        start = skip_blanks(text, _read_key(text, at, keys))
+        value, end = _DECODER.raw_decode(text, start)
+        yield keys[0], start, end, value
+        at = skip_blanks(text, end)
+        if text[at:at + 1] == ",":
+            at = skip_blanks(text, at + 1)
