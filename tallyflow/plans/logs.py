@@ -69,6 +69,21 @@ def top_words_per_interval(spark: SparkSession, data_dir: str, interval: str = "
     return top.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
+def rising_words(spark: SparkSession, data_dir: str, interval: str = "1 hour", k: int = 10) -> DataFrame:
+    """The ``k`` folded words of each interval whose frequency rose most
+    against the interval before (ties by word); words that did not rise are
+    left out. Each count also enters the next interval with a minus sign, so
+    the rise is a plain sum."""
+    counts = interval_word_counts_batch(spark, data_dir, interval)
+    later = F.col("window_start") + F.expr(f"INTERVAL {interval}")
+    changes = counts.select("word", F.inline(F.array(
+        F.struct("window_start", "count", F.col("count").alias("rise")),
+        F.struct(later.alias("window_start"), F.lit(0).cast("long").alias("count"), (-F.col("count")).alias("rise")))))
+    rises = changes.groupBy("window_start", "word").agg(F.sum("count").alias("count"), F.sum("rise").alias("rise"))
+    top = top_n_per_group(rises.where("rise > 0"), ["window_start"], [F.col("rise").desc(), F.col("word")], k)
+    return top.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "count", "rise")
+
+
 def interval_word_counters_batch(spark: SparkSession, data_dir: str,
                                  interval: str = "10 minutes") -> DataFrame:
     words = _log_words(spark, data_dir, keep=["ts"]).withColumn("_w", F.window("ts", interval))

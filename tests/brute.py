@@ -96,6 +96,18 @@ def top_words(data_dir, seconds=600, k=10):
     return out
 
 
+def rising_words(data_dir, k=10):
+    counts, out = interval_word_counts(data_dir, 3600), set()
+    rises = defaultdict(list)
+    for (ws, w), n in counts.items():
+        rise = n - counts.get((ws - dt.timedelta(hours=1), w), 0)
+        if rise > 0:
+            rises[ws].append((-rise, w, n))
+    for ws, items in rises.items():
+        out |= {(ws, rank, w, n, -less) for rank, (less, w, n) in enumerate(sorted(items)[:k], 1)}
+    return out
+
+
 def counters(words):
     total = p = s = r = p6 = p8 = p11 = 0
     for w in words:
@@ -422,6 +434,19 @@ def correct(reply, t):
     return lo is not None and hi is not None and t[1] is not None and lo == t[1] and hi == t[2]
 
 
+def overdue(data_dir, hours):
+    truths, by_frame = frame_truths(data_dir), defaultdict(dict)
+    for r in rows(data_dir, "worker_replies"):
+        by_frame[r["frame_id"]][r["worker"], r["attempt"]] = r
+    out = set()
+    for f in frames(data_dir):
+        due = f["sent_at"] + dt.timedelta(hours=hours)
+        in_time = [r for r in by_frame[f["frame_id"]].values() if f["sent_at"] <= r["replied_at"] <= due]
+        if not any(correct(r, truths.get(f["frame_id"])) for r in in_time):
+            out.add((f["frame_id"], f["client"], due.replace(tzinfo=None), len(in_time)))
+    return out
+
+
 def reply_check(data_dir):
     truths = frame_truths(data_dir)
     out = set()

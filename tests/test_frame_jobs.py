@@ -6,6 +6,7 @@ import pytest
 
 from tallyflow.plans import frames
 from tallyflow.streaming import jobs
+from tallyflow.streaming.replies import overdue_frames
 
 from . import brute
 from .helpers import as_set, plain_json
@@ -82,3 +83,8 @@ def test_vectors_through_the_exchange(spark, data_dir, tmp_path):
     want = brute.received_frames(data_dir)
     assert as_set(jobs.publish_subscribe_extremes(spark, data_dir, run_dir=run, chunk=100)) == want
     assert as_set(jobs.publish_subscribe_extremes(spark, data_dir, run_dir=run, chunk=100)) == want
+
+
+def test_overdue_frames(spark, data_dir):
+    assert as_set(overdue_frames(spark, data_dir, timeout="6 hours")) == brute.overdue(data_dir, 6)
+    assert as_set(overdue_frames(spark, data_dir, timeout="1 hour")) == brute.overdue(data_dir, 1)

@@ -10,6 +10,7 @@ import pytest
 
 from tallyflow.sources import exchange, streams
 from tallyflow.streaming import jobs, sinks
+from tallyflow.streaming.replies import overdue_frames
 
 from . import brute
 from .helpers import as_set, norm_set
@@ -134,6 +135,17 @@ def test_value_feed_records_of_late_values_and_a_restart(spark, staged, tmp_path
     assert final == brute.records(src)
 
 
+def test_overdue_frames_whatever_arrives_first(spark, staged):
+    src, dst, run = staged
+    split_table(src, dst, "vector_frames", 2, 1)
+    split_table(src, dst, "worker_replies", 3, 3)
+    overdue_frames(spark, dst, run_dir=run, max_files_per_trigger=1)
+    split_table(src, dst, "vector_frames", 2, 2)
+    for _ in range(2):                                   # the second run finds nothing new and reports nothing twice
+        rows = overdue_frames(spark, dst, run_dir=run).collect()
+        assert norm_set(rows) == brute.overdue(src, 6) and len(rows) == len(norm_set(rows))
+
+
 def test_message_streams_across_batches(spark, staged):
     src, dst, run = staged
     split_table(src, dst, "vector_messages", 3, 1)
