@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,14 @@ from tallyflow.llm.example_pages import example_pages
 
 #: Tags that belong to the line of text around them.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp "
-                   "rt s samp small span strike strong sub sup time tt u var wbr".split())
+                   "rt s samp small span strike strong sub sup time tt u var wbr "
+                   "math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+                   "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Tags whose text is never shown as part of the page.
-HIDDEN = frozenset("head title script style template noscript svg math textarea select button option iframe object "
-                   "canvas".split())
+HIDDEN = frozenset("head title script style template noscript svg textarea select button option iframe object "
+                   "canvas annotation annotation-xml".split())
+#: Hidden tags that hold text up to their end tag, whatever it looks like.
+RAW = {t: re.compile(f"</{t}(?=[\\s/>])", re.IGNORECASE) for t in ("script", "style", "title", "textarea")}
 #: Tags without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag ends an open element of its own group.
@@ -33,14 +37,16 @@ CLOSES = {t: g for g in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"op
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 "
                            "h6 header hr main nav ol p pre section table ul".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: A start or end tag from its name on. Possessive, so that no text is read twice.
+_TAG = re.compile(r"""(/?[a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>""")
+_LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 STEM = 5
 
 
-class _Blocks(HTMLParser):
+class _Blocks:
     """Collects the text and features of each leaf block."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, list[str]]] = []
         self.around: dict[str, int] = {}
         self.hidden = self.links = 0
@@ -48,7 +54,45 @@ class _Blocks(HTMLParser):
         self.linked = 0
         self.blocks: list[tuple[str, list[str]]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Go through a page once. Comments, declarations and tags that never end take the rest with them."""
+        at = 0
+        while at >= 0:
+            start = html.find("<", at)
+            if start < 0:
+                self.text(html[at:])
+                break
+            after = html[start + 1:start + 4]
+            if after[:1] in ("!", "?"):
+                self.text(html[at:start])
+                end = "-->" if after == "!--" else ">"
+                at = html.find(end, start + 2)
+                at = at + len(end) if at >= 0 else at
+            elif not after.lstrip("/")[:1].isascii() or not after.lstrip("/")[:1].isalpha() or after[:2] == "//":
+                self.text(html[at:start + 1])
+                at = start + 1
+            else:
+                self.text(html[at:start])
+                found = _TAG.match(html, start + 1)
+                at = found.end() if found else -1
+                if found:
+                    at = self._tag(html, found[1].lower(), found[2], at)
+        self.flush()
+
+    def _tag(self, html: str, tag: str, attributes: str, at: int) -> int:
+        """Take in one tag, and return where to go on."""
+        if tag.startswith("/"):
+            self.end(tag[1:])
+            return at
+        self.start(tag, attributes)
+        if tag in RAW:
+            closing = RAW[tag].search(html, at)
+            return closing.start() if closing else -1
+        if attributes.endswith("/"):
+            self.end(tag)
+        return at
+
+    def start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
             self.flush()
         if tag in VOID:
@@ -60,16 +104,16 @@ class _Blocks(HTMLParser):
         elif tag in CLOSES:
             self._end(CLOSES[tag], stop={"ul", "ol", "dl", "table", "select"})
         names = [f"<{tag}"] if tag not in INLINE else []
-        for key, value in attrs:
-            if key in ("class", "id", "role") and value and tag not in INLINE:
-                names += [f".{w[:STEM].lower()}" for w in _NAME.findall(value)]
+        if attributes and tag not in INLINE:
+            names += [f".{w[:STEM].lower()}" for values in _LABEL.findall(attributes) for value in values
+                      for w in _NAME.findall(unescape(value))]
         for name in names:
             self.around[name] = self.around.get(name, 0) + 1
         self.open.append((tag, names))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
         self._end({tag}, stop=frozenset())
@@ -92,8 +136,9 @@ class _Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[depth:]
 
-    def handle_data(self, data: str) -> None:
-        if not self.hidden:
+    def text(self, data: str) -> None:
+        if data and not self.hidden:
+            data = unescape(data)
             self.parts.append(data)
             if self.links:
                 self.linked += len(data.strip())
@@ -119,11 +164,9 @@ def text_features(text: str, linked: int) -> list[str]:
 
 def leaf_blocks(html: str | None) -> list[tuple[str, list[str]]]:
     """Text and features of each block of a page that shows text, in page order."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    return parser.blocks
+    page = _Blocks()
+    page.read(html or "")
+    return page.blocks
 
 
 class BlockField:
@@ -199,6 +242,8 @@ class BlockField:
     def main_text(self, html: str | None) -> str:
         """The blocks of the main text, one per line."""
         blocks = leaf_blocks(html)
+        if not any(f[0] in "<." for _, features in blocks for f in features):
+            return "\n".join(t for t, _ in blocks)          # plain text, without any element around it
         return "\n".join(t for (t, _), main in zip(blocks, self.decode([f for _, f in blocks])) if main)
 
 
