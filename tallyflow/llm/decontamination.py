@@ -4,7 +4,9 @@ A random walk over a text (the CGK embedding) turns a small edit distance into
 a small Hamming distance. Windows as long as the items are embedded, and
 repeated samples of a few embedded characters are hashed: a window that
 hashes like an item becomes a candidate, which an exact edit distance settles.
-Items too short for that are found as whole words, without edits.
+Items too short for that are cut into one piece more than they may have edits:
+one piece at least is unharmed, and its places are settled the same way. Items
+too short for any edit are found as whole words.
 """
 
 from __future__ import annotations
@@ -23,12 +25,9 @@ from pyspark.sql import functions as F
 
 #: Edits allowed per character of an item.
 MAX_EDITS = 0.1
-#: Shortest item that is looked for with edits, in bytes: other text comes near shorter ones by chance.
-SHORTEST = 24
 GRAM = 8
 #: Letters of scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
 UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
-ASCII_WORD = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
 #: Items of one class are at most this much longer than its window.
 CLASS_RATIO = 1.15
 STRIDE, COARSE = 3, 16
@@ -129,17 +128,20 @@ class ItemFinder:
     def __init__(self, items: list[bytes], max_edits: float = MAX_EDITS):
         self.items, self.max_edits = items, max_edits
         self.classes: list[LengthClass] = []
-        order = sorted((i for i, t in enumerate(items) if len(t) >= SHORTEST), key=lambda i: len(items[i]))
+        order = sorted((i for i in range(len(items)) if self.kept_grams(i) > 0), key=lambda i: len(items[i]))
         for i in order:
             if not self.classes or len(items[i]) > CLASS_RATIO * self.classes[-1].width:
                 self.classes.append(LengthClass(len(items[i]), [], seed=len(self.classes)))
             self.classes[-1].items.append(i)
-        #: Short items by the size of their head, at most eight bytes, and the head as a number.
-        self.short: dict[int, dict[int, list[int]]] = {}
+        #: Pieces of short items, by the size of their head, at most eight bytes, and the head as a number:
+        #: the items, and where in them the piece begins.
+        self.short: dict[int, dict[int, list[tuple[int, int]]]] = {}
         for i, t in enumerate(items):
-            if 0 < len(t) < SHORTEST:
-                head = t[:8]
-                self.short.setdefault(len(head), {}).setdefault(int.from_bytes(head, "little"), []).append(i)
+            if t and self.kept_grams(i) <= 0:
+                cuts = np.linspace(0, len(t), self.edits(i) + 2).astype(int)
+                for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+                    head = t[a:min(b, a + 8)]
+                    self.short.setdefault(len(head), {}).setdefault(int.from_bytes(head, "little"), []).append((i, a))
         #: Per hash of a gram: the classes, as bits, whose items contain it.
         self.grams = np.zeros(1 << HIT_BITS, np.uint64)
         for c, own in enumerate(self.classes):
@@ -148,12 +150,16 @@ class ItemFinder:
                 found = gram_hashes(np.frombuffer(items[i], np.uint8))[:len(items[i]) - GRAM + 1]
                 self.grams[found] |= np.uint64(1 << c % 64)
             #: Fewest grams that an edited item of the class keeps, and the longest text it may take.
-            own.fewest = max(1, min(len(items[i]) - GRAM + 1 - GRAM * self.edits(i) for i in own.items))
+            own.fewest = min(map(self.kept_grams, own.items))
             own.reach = max(len(items[i]) + self.edits(i) for i in own.items)
 
     def edits(self, item: int) -> int:
         return int(self.max_edits * len(self.items[item]))
 
+    def kept_grams(self, item: int) -> int:
+        """How many grams an item keeps at least, whatever its edits; short ones may lose all."""
+        return len(self.items[item]) - GRAM + 1 - GRAM * self.edits(item)
+
     def _windows(self, places: np.ndarray, classes: np.ndarray, size: int, c: int) -> np.ndarray:
         """Starts of windows that share enough grams with the class to hold an item of it.
 
@@ -170,33 +176,39 @@ class ItemFinder:
         dense = COARSE * np.flatnonzero(total[last] - total[first] >= own.fewest)
         return np.minimum((dense[:, None] + np.arange(0, COARSE, STRIDE)).ravel(), size - 1)
 
-    def _whole_words(self, texts: list[bytes], begins: np.ndarray, data: np.ndarray) -> set[tuple[int, int, int]]:
-        """(text, item, 0) for each short item that stands in a text as whole words."""
-        found: set[tuple[int, int, int]] = set()
+    def _short_items(self, texts: list[bytes], begins: np.ndarray, data: np.ndarray) -> list[tuple[int, int, int]]:
+        """(text, item, edits) for each short item that a text holds; without edits, only as whole words."""
         if not self.short:
-            return found
-        word = ASCII_WORD[data]
-        start = np.concatenate([[True], ~(word[1:] & word[:-1])])
+            return []
+        found: dict[tuple[int, int], int] = {}
+        places: dict[tuple[int, int], set[int]] = {}
         padded = np.concatenate([data, np.zeros(7, np.uint8)])
         eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view("<u8")[:, 0]
         for size, known in self.short.items():
             heads = eight & np.uint64((1 << 8 * size) - 1)
-            places = np.flatnonzero(start & np.isin(heads, np.array(list(known), np.uint64)))
-            owners = np.searchsorted(begins, places, "right") - 1
-            for text, at, head in zip(owners.tolist(), (places - begins[owners]).tolist(), heads[places].tolist()):
-                for item in known[head]:
-                    end = at + len(self.items[item])
-                    if ((text, item, 0) not in found and texts[text][at:end] == self.items[item]
-                            and not inside_word(texts[text], at) and not inside_word(texts[text], end)):
-                        found.add((text, item, 0))
-        return found
+            at = np.flatnonzero(np.isin(heads, np.array(list(known), np.uint64)))
+            owners = np.searchsorted(begins, at, "right") - 1
+            for text, start, head in zip(owners.tolist(), (at - begins[owners]).tolist(), heads[at].tolist()):
+                for item, offset in known[head]:
+                    if self.edits(item):
+                        places.setdefault((text, item), set()).add(max(0, start - offset))
+                        continue
+                    end = start + len(self.items[item])
+                    if ((text, item) not in found and texts[text][start:end] == self.items[item]
+                            and not inside_word(texts[text], start) and not inside_word(texts[text], end)):
+                        found[text, item] = 0
+        for (text, item), starts in places.items():
+            edits = self._verify(texts[text], item, sorted(starts))
+            if edits is not None:
+                found[text, item] = edits
+        return [(text, item, edits) for (text, item), edits in found.items()]
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """(text, item, edits) for each item that each text holds; texts are in normal form."""
         ends = np.cumsum([len(t) + 1 for t in texts])
         begins = np.concatenate([[0], ends[:-1]])
         data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
-        found = list(self._whole_words(texts, begins, data))
+        found = self._short_items(texts, begins, data)
         grams, size = self.grams[gram_hashes(data)], len(data)
         held = np.flatnonzero(grams)
         grams = grams[held]
@@ -264,8 +276,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     Returns doc_id, item_id and edits, the edit distance between the item and
     the most similar passage, wherever that is at most ``max_edits`` times
     the item's bytes. Texts are compared in lower case with single spaces.
-    Items under 24 bytes are found as whole words only, without edits. Null and
-    empty documents contain nothing, and empty items are in none. Rows that repeat a doc_id or an item are each reported.
+    Items too short for an edit are found as whole words only. Null and empty
+    documents contain nothing, and empty items are in none. Rows that repeat a
+    doc_id or an item are each reported.
 
     Tasks hold the items of one pass, at most about ``PASS_BYTES``; a larger
     benchmark takes several passes over the documents.

@@ -33,14 +33,14 @@ def open_index(spark: SparkSession, path: str, buckets: int | None = None) -> st
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = "text_digests_" + hashlib.sha256(path.encode()).hexdigest()[:16]
     spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {name} (text_sha256 STRING, keep_id BIGINT, keep_row BIGINT, batch STRING)
+        CREATE TABLE IF NOT EXISTS {name} (text_sha256 STRING, keep_id BIGINT, batch STRING)
         USING parquet CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS
         LOCATION '{path}'""")
     return name
 
 
 def mark_copies(docs: DataFrame, index_path: str | None = None, buckets: int | None = None,
-                carry: list[str] | None = None) -> DataFrame:
+                carry: list[str] | None = None, batch: str | None = None) -> DataFrame:
     """Say for each row of ``docs`` which row of its group of equal texts stays.
 
     Texts are equal when they are identical without ASCII white space. The
@@ -48,6 +48,10 @@ def mark_copies(docs: DataFrame, index_path: str | None = None, buckets: int | N
     that repeat the same doc_id, one stays. A text that an earlier batch put
     in the index keeps that batch's row, and all its new copies are dropped.
 
+    ``batch`` names these rows in the index. Name a batch that may have to run
+    again: its own earlier entries are then not taken for those of others, and
+    it gives the same result however far the run before it came.
+
     docs: doc_id, text and any other columns. carry: the columns to return
     (default: all). Adds keep_id, group_size (rows of this batch), kept and
     text_sha256, replacing columns of the same names. Null texts count as
@@ -69,21 +73,20 @@ def mark_copies(docs: DataFrame, index_path: str | None = None, buckets: int | N
     index_path = index_path or run_folder(spark, "digest-index")
     index = open_index(spark, index_path, buckets)
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batch = hashlib.sha256(run_folder(spark, "batch").encode()).hexdigest()[:16]
+    batch = batch or hashlib.sha256(run_folder(spark, "batch").encode()).hexdigest()[:16]
     (groups.join(spark.table(index).hint("merge"), "text_sha256", "left_anti")
-     .select("text_sha256", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"),
-             F.lit(batch).alias("batch"))
+     .select("text_sha256", F.col("first.id").alias("keep_id"), F.lit(batch).alias("batch"))
      .repartition(n_buckets, "text_sha256").write.insertInto(index))
 
-    decided = stored(groups.select("text_sha256", "group_size").join(spark.table(index), "text_sha256"),
-                     "digest-decisions")
+    decided = stored(groups.select("text_sha256", "group_size", F.col("first.row").alias("keep_row"))
+                     .join(spark.table(index), "text_sha256"), "digest-decisions")
     return own.join(decided, "text_sha256").select(
         "doc.*", "keep_id", "group_size",
         ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256")
 
 
-def drop_copies(docs: DataFrame, index_path: str | None = None) -> DataFrame:
+def drop_copies(docs: DataFrame, index_path: str | None = None, batch: str | None = None) -> DataFrame:
     """The rows of ``docs`` that ``mark_copies`` keeps, with their own columns."""
     marked = mark_copies(docs.select(F.struct(*docs.columns).alias("whole"), "doc_id", "text"),
-                         index_path, carry=["whole"])
+                         index_path, carry=["whole"], batch=batch)
     return marked.where("kept").select("whole.*")

@@ -53,6 +53,21 @@ def test_recall_and_precision_against_brute_force():
     assert all(e == least_edits(items[i], texts[t]) <= finder.edits(i) for (t, i), e in found.items())
 
 
+def test_recall_of_edited_items_of_every_length():
+    rng = random.Random(5)
+    for size in range(10, 61):
+        items = [normal_form(words(rng, 40))[:size].strip().ljust(size, b"e") for _ in range(8)]
+        finder, planted, texts = ItemFinder(items), set(), []
+        for i in range(80):
+            item = i % len(items)
+            passage = edited(rng, items[item].decode(), finder.edits(item))
+            texts.append(normal_form(f"{words(rng, 20)} {passage} {words(rng, 20)}"))
+            if least_edits(items[item], texts[-1]) <= finder.edits(item):
+                planted.add((i, item))
+        found = {(t, i) for t, i, _ in finder.find(texts)}
+        assert len(planted & found) >= 0.9 * len(planted) > 60, size
+
+
 def test_tables(spark):
     item = "The quick brown fox jumps over the lazy dog, twice a day."
     rows = [(1, f"Before.\n{item.upper()} After.", "x"), (2, "clean text", "x"), (3, None, "x"), (4, "", None),
@@ -68,7 +83,7 @@ def test_tables(spark):
 
 
 def test_short_items_are_found_as_whole_words():
-    items = [normal_form(t) for t in ["Blue whale", "7", "été", "東京の首都は", "a rather short item", "", "of"]]
-    texts = [normal_form(t) for t in ["The blue  WHALE.", "blue whales, 17 and 70", "répété; l'été", "日本の東京の首都はどこ", "(7)",
+    items = [normal_form(t) for t in ["Blue cow", "7", "été", "東京の首都は", "a rather short item", "", "of"]]
+    texts = [normal_form(t) for t in ["The blue  COW.", "blue cows, 17 and 70", "répété; l'été", "日本の東京の首都はどこ", "(7)",
                                       "A rather short item", "", "often; roof; of"]]
     assert sorted(ItemFinder(items).find(texts)) == [(0, 0, 0), (2, 2, 0), (3, 3, 0), (4, 1, 0), (5, 4, 0), (7, 6, 0)]

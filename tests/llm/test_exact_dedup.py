@@ -38,6 +38,16 @@ def test_an_index_remembers_earlier_batches(spark, tmp_path):
     assert got == {1: (10, False), 2: (3, False), 3: (3, True)}
 
 
+def test_a_named_batch_can_run_again(spark, tmp_path):
+    index = str(tmp_path / "index")
+    drop_copies(spark.createDataFrame([(1, "old")], "doc_id long, text string"), index, "monday").collect()
+    docs = spark.createDataFrame([(2, "o l d"), (3, "new"), (4, "n ew"), (4, "n ew"), (5, "x")], "doc_id long, text string")
+    drop_copies(docs.where("doc_id < 5"), index, "tuesday")         # stopped after its entries, before its output
+    for _ in range(2):
+        assert sorted(r.doc_id for r in drop_copies(docs, index, "tuesday").collect()) == [4, 5]
+    assert drop_copies(docs, index, "wednesday").count() == 0
+
+
 def test_empty_table_and_whole_rows(spark):
     assert mark_copies(spark.createDataFrame([], SCHEMA)).count() == 0
     df = spark.createDataFrame(ROWS, SCHEMA)
