@@ -128,7 +128,7 @@ class ItemFinder:
     def __init__(self, items: list[bytes], max_edits: float = MAX_EDITS):
         self.items, self.max_edits = items, max_edits
         self.classes: list[LengthClass] = []
-        order = sorted((i for i in range(len(items)) if self.kept_grams(i) > 0), key=lambda i: len(items[i]))
+        order = sorted((i for i in range(len(items)) if not self.is_short(i)), key=lambda i: len(items[i]))
         for i in order:
             if not self.classes or len(items[i]) > CLASS_RATIO * self.classes[-1].width:
                 self.classes.append(LengthClass(len(items[i]), [], seed=len(self.classes)))
@@ -137,7 +137,7 @@ class ItemFinder:
         #: the items, and where in them the piece begins.
         self.short: dict[int, dict[int, list[tuple[int, int]]]] = {}
         for i, t in enumerate(items):
-            if t and self.kept_grams(i) <= 0:
+            if t and self.is_short(i):
                 cuts = np.linspace(0, len(t), self.edits(i) + 2).astype(int)
                 for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
                     head = t[a:min(b, a + 8)]
@@ -156,8 +156,12 @@ class ItemFinder:
     def edits(self, item: int) -> int:
         return int(self.max_edits * len(self.items[item]))
 
+    def is_short(self, item: int) -> bool:
+        """Whether an item can have no edits, or so many for its length that they may harm every gram."""
+        return not self.edits(item) or self.kept_grams(item) <= 0
+
     def kept_grams(self, item: int) -> int:
-        """How many grams an item keeps at least, whatever its edits; short ones may lose all."""
+        """How many grams an item keeps at least, whatever its edits."""
         return len(self.items[item]) - GRAM + 1 - GRAM * self.edits(item)
 
     def _windows(self, places: np.ndarray, classes: np.ndarray, size: int, c: int) -> np.ndarray:
