@@ -145,7 +145,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
 
     docs: doc_id and text; labels: doc_id and quality (1 good, 0 bad; rows
     with a null label are ignored). The draw reads labels only, so that just
-    the drawn texts travel. Without labelled rows the network is left untrained.
+    the drawn texts travel. Without labelled rows every text scores 1, so that
+    a filter on the score keeps all documents.
     """
     drawn = [labels.where(F.col("quality") == label).select("doc_id", "quality").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
@@ -153,7 +154,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
             .limit(4 * sample).collect())
     rows.sort(key=lambda r: (r.doc_id, r.text or "", r.quality))
     net = QualityNet()
-    return net.fit([r.text for r in rows], np.array([r.quality for r in rows])) if rows else net
+    if rows:
+        return net.fit([r.text for r in rows], np.array([r.quality for r in rows]))
+    net.w["out"][:], net.w["out_0"][:] = 0, 30
+    return net
 
 
 def score_quality(docs: DataFrame, net: QualityNet) -> DataFrame:

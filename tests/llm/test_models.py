@@ -91,3 +91,9 @@ def test_gradients_match_differences():
             up = loss()
             flat[i] = kept
             assert (up - loss()) / 1e-5 == pytest.approx(grad.reshape(-1)[i], rel=0.02, abs=1e-4)
+
+
+def test_without_labels_every_document_is_good(spark):
+    docs = spark.createDataFrame([(1, "any text"), (2, None)], "doc_id long, text string")
+    net = train_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert [r.score for r in score_quality(docs, net).collect()] == [1.0, 1.0]
