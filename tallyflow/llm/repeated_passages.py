@@ -7,14 +7,16 @@ order of grams: where a passage of many documents runs on into different
 texts, windows are represented by a rare gram of those texts, so the suffixes
 that share a gram stay few. Each task sorts its suffixes
 and front-codes them: of each, only what follows the prefix it shares with the
-one before is kept. The runs of a bucket are combined by a loser tree that
-compares known common prefix lengths first and bytes only beyond them.
+one before is kept. In a bucket, suffixes whose gram has neighbours that no
+other suffix has are left out, as they cannot share a window. The rest of the
+runs is combined by a loser tree that compares known common prefix lengths
+first and bytes only beyond them.
 """
 
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -27,6 +29,7 @@ from pyspark.sql.types import BinaryType
 
 #: A gram has 9 to 16 bytes.
 WINDOW, GRAM = 50, 12
+HALF = (WINDOW - GRAM) // 2
 #: Text that one task sorts at once, and text whose suffixes one bucket gathers, in bytes.
 RUN_BYTES, BUCKET_BYTES = 4_000_000, 12_000_000
 PLACE_BITS = 24
@@ -140,23 +143,73 @@ def front_code(run: list[Suffix]) -> bytes:
     return zstandard.ZstdCompressor(level=6).compress(head + b"".join(parts))
 
 
-def decoded(blob: bytes) -> Iterator[tuple[int, Suffix]]:
-    """Each suffix of a run with the length of the prefix it shares with the one before."""
-    raw = zstandard.ZstdDecompressor().decompress(blob)
-    n, wide, *sizes = np.frombuffer(raw, np.int64, 10).tolist()
-    parts, at = [], 80
-    for size in sizes:
-        parts.append(raw[at:at + size])
-        at += size
-    shared, tail_sizes, left_sizes, tails, lefts, docs, doc, place = parts
-    ids = np.frombuffer(docs, np.int64)[np.frombuffer(doc, np.uint32)] if n else ()
-    places = np.frombuffer(place, np.int64 if wide else np.uint32)
-    suffix, t, left = b"", 0, 0
-    for i in range(n):
-        suffix = suffix[:shared[i]] + tails[t:t + tail_sizes[i]]
-        t += tail_sizes[i]
-        yield shared[i], (suffix, lefts[left:left + left_sizes[i]], int(ids[i]), int(places[i]))
-        left += left_sizes[i]
+class Run:
+    """The suffixes of a front-coded run, as arrays."""
+
+    def __init__(self, blob: bytes):
+        raw = zstandard.ZstdDecompressor().decompress(blob)
+        n, wide, *sizes = np.frombuffer(raw, np.int64, 10).tolist()
+        parts = np.split(np.frombuffer(raw, np.uint8, offset=80), np.cumsum(sizes)[:-1])
+        self.shared, tail_sizes, left_sizes, tails, self.lefts, docs, doc, places = parts
+        self.size = self.shared + tail_sizes
+        self.left_ends = np.cumsum(left_sizes, dtype=np.int64)
+        self.left_size = left_sizes
+        self.docs = np.frombuffer(docs.tobytes(), np.int64)[np.frombuffer(doc.tobytes(), np.uint32)]
+        self.places = np.frombuffer(places.tobytes(), np.int64 if wide else np.uint32)
+        #: Each suffix, filled up with zeros.
+        self.rows = np.zeros((n, WINDOW), np.uint8)
+        start = np.cumsum(tail_sizes, dtype=np.int64) - tail_sizes - self.shared
+        row = np.arange(n)
+        for i in range(WINDOW if n else 0):             # a byte comes from the last suffix that does not share it
+            source = np.maximum.accumulate(np.where(self.shared <= i, row, 0))
+            there = np.flatnonzero(self.size > i)
+            self.rows[there, i] = tails[start[source[there]] + i]
+
+    def halves(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of each gram with the ``HALF`` bytes after it and with those before it; 0 where there are fewer."""
+        after = np.zeros((len(self.rows), 32), np.uint8)
+        after[:, :GRAM + HALF] = self.rows[:, :GRAM + HALF]
+        before = np.zeros_like(after)
+        before[:, :GRAM] = self.rows[:, :GRAM]
+        full = np.flatnonzero(self.left_size >= HALF)
+        before[full, GRAM:GRAM + HALF] = self.lefts[self.left_ends[full, None] - np.arange(1, HALF + 1)]
+        before[:, -1] = 1
+        found = []
+        for part, whole in ((after, self.size >= GRAM + HALF), (before, self.left_size >= HALF)):
+            mixed = np.zeros(len(part), np.uint64)
+            for word in part.view(np.uint64).T:
+                mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
+                mixed ^= mixed >> np.uint64(32)
+            found.append(np.where(whole, mixed, np.uint64(0)))
+        return found[0], found[1]
+
+    def suffixes(self, keep: np.ndarray) -> Iterator[tuple[int, Suffix]]:
+        """The suffixes at the places ``keep``, each with the length of the prefix it shares with the one before."""
+        if not len(keep):
+            return iter(())
+        shared = np.minimum.reduceat(self.shared[:keep[-1] + 1], np.concatenate([[0], keep[:-1] + 1]))
+        rows, lefts = self.rows[keep].tobytes(), self.lefts.tobytes()
+        ends = self.left_ends[keep]
+        return ((s, (rows[at:at + n], lefts[a:b], doc, place)) for s, at, n, a, b, doc, place in zip(
+            shared.tolist(), range(0, len(rows), WINDOW), self.size[keep].tolist(), (ends - self.left_size[keep]).tolist(),
+            ends.tolist(), self.docs[keep].tolist(), self.places[keep].tolist()))
+
+
+def that_may_repeat(blobs: Iterable[bytes]) -> list[Iterator[tuple[int, Suffix]]]:
+    """The runs of a bucket without suffixes that share no window with another.
+
+    A window holds ``HALF`` bytes or more before its gram or after it, so
+    suffixes that share one agree on the gram with its next or last bytes.
+    """
+    runs = [Run(b) for b in blobs]
+    hashes = [r.halves() for r in runs]
+    seen = np.sort(np.concatenate([h for pair in hashes for h in pair]))
+    twice = np.unique(seen[1:][(seen[1:] == seen[:-1]) & (seen[1:] > 0)])
+
+    def often(h: np.ndarray) -> np.ndarray:
+        return twice[np.minimum(np.searchsorted(twice, h), len(twice) - 1)] == h if len(twice) else np.zeros(len(h), bool)
+
+    return [r.suffixes(np.flatnonzero(often(after) | often(before))) for r, (after, before) in zip(runs, hashes)]
 
 
 def merged(runs: list[Iterator[tuple[int, Suffix]]]) -> Iterator[tuple[int, Suffix]]:
@@ -347,7 +400,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     def combine(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         out = [np.frombuffer(r, np.int64).reshape(-1, 2) for r in frame["repeats"]]
         with no_cycle_search():
-            found = list(repeats_in_order(merged([decoded(r) for r in frame["run"]])))
+            found = list(repeats_in_order(merged(that_may_repeat(frame["run"]))))
         return pd.DataFrame(np.concatenate([*out, packed(found)]), columns=["doc_id", "range"])
 
     return (docs.select("doc_id", "raw").mapInArrow(runs, "bucket long, run binary, repeats binary")

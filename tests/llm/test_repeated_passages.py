@@ -43,6 +43,11 @@ def test_matches_brute_force(spark, monkeypatch):
     assert sorted(tuple(r) for r in rp.remove_repeated_passages(df).collect()) == plain(rows)
 
 
+def whole_run(blob):
+    run = rp.Run(blob)
+    return run.suffixes(np.arange(len(run.rows)))
+
+
 def test_pieces_and_many_small_runs(monkeypatch):
     monkeypatch.setattr(rp, "RUN_BYTES", 700)
     rows = [(i, (t or "").encode()) for i, t in corpus(random.Random(5))]
@@ -51,12 +56,14 @@ def test_pieces_and_many_small_runs(monkeypatch):
         for _, run, repeats in rp._sorted_runs(group, 1, np.zeros(1 << rp.SLOT_BITS, np.uint8)):
             runs.append(run)
             found.update(repeats)
-    before, in_order = b"", list(rp.merged([rp.decoded(r) for r in runs]))
+    before, in_order = b"", list(rp.merged([whole_run(r) for r in runs]))
     for shared, (suffix, *_) in in_order:
         assert before <= suffix and suffix[:shared] == before[:shared]
         assert suffix == before or suffix[shared:shared + 1] != before[shared:shared + 1]
         before = suffix
-    found.update(rp.repeats_in_order(iter(in_order)))
+    few = list(rp.merged(rp.that_may_repeat(runs)))
+    assert len(few) < len(in_order) and set(rp.repeats_in_order(iter(few))) == set(rp.repeats_in_order(iter(in_order)))
+    found.update(rp.repeats_in_order(iter(few)))
     gone = {i: bytearray(len(t)) for i, t in rows}
     for doc, begin, end in found:
         gone[doc][begin:end] = b"\1" * (end - begin)
@@ -74,7 +81,7 @@ def test_odd_rows(spark):
 
 def largest_group(texts, levels):
     """Most suffixes that start with one gram."""
-    runs = [rp.decoded(run) for _, run, _ in rp._sorted_runs(texts, 1, levels)]
+    runs = [whole_run(run) for _, run, _ in rp._sorted_runs(texts, 1, levels)]
     sizes = [0]
     for shared, _ in rp.merged(runs):
         sizes.append(0 if shared < rp.GRAM else sizes.pop())
