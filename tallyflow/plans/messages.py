@@ -8,6 +8,8 @@ that bodies are not shuffled.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def distinct_messages(spark: SparkSession, data_dir: str, *cols: str) -> DataFra
     return table.dropDuplicates(["msg_id"])
 
 
-def checked_messages(spark: SparkSession, data_dir: str, spans: bool = False) -> DataFrame:
+def checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per msg_id with ``error``, ``tamanho`` and ``vetor``."""
-    return msg.check_messages(distinct_messages(spark, data_dir), spans=spans)
+    return msg.check_messages(distinct_messages(spark, data_dir))
 
 
 def validate_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,11 +132,7 @@ def patch_arrays(spark: SparkSession, data_dir: str, op: str = "insert", index:
                  value: float = 0) -> DataFrame:
     """Valid messages with their vetor array edited: ``op`` is append,
     insert (before ``index``), replace or delete (at ``index``)."""
-    import json
-    checked = checked_messages(spark, data_dir, spans=True).where(F.col("error").isNull())
-    body = msg.patch_vetor(F.col("_text"), F.col("_view"), F.col("_vetor"), op, index,
-                           json.dumps(value))
-    return checked.select("msg_id", body.alias("body"))
+    return msg.patch_vectors(distinct_messages(spark, data_dir), op, index, json.dumps(value))
 
 
 def flatten_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,12 +168,13 @@ def consume_vector_messages(spark: SparkSession, data_dir: str, exchange: str =
     return report_extremes(msg.check_messages(matching.dropDuplicates(["msg_id"])))
 
 
-def report_extremes(checked: DataFrame) -> DataFrame:
+def report_extremes(checked: DataFrame, *more: str) -> DataFrame:
+    """Error, extremes and report line of each checked message, and its columns ``more``."""
     kept = F.filter("vetor", lambda x: x.isNotNull() & ~F.isnan(x))
     lo, hi = positive_zero(F.array_min(kept)), positive_zero(F.array_max(kept))
     line = ex.report_line(lo, hi)
     return checked.select("msg_id", "error", lo.alias("min_value"), hi.alias("max_value"),
-                          line.alias("line"))
+                          line.alias("line"), *more)
 
 
 # Reference SQL (DuckDB dialect) for the routing jobs, stated independently of

@@ -376,19 +376,19 @@ def consume_vector_messages(spark: SparkSession, data_dir: str, run_dir: str | N
                             exchange: str = "amq.direct", binding_key: str = "vetor") -> DataFrame:
     """A subscriber on one exchange and binding key: each matching message,
     once, with its error or its extremes and report line. Invalid messages
-    are also written to a quarantine table."""
+    are also written to a quarantine table, from the rows that the
+    micro-batch has already stored."""
     run = _run_dir(spark, run_dir, "consume_vector_messages")
     stream = (stream_table(spark, data_dir, "vector_messages", max_files_per_trigger)
               .where((F.col("exchange") == exchange) & (F.col("routing_key") == binding_key))
               .dropDuplicates(["msg_id"]))
-    checked = msg.check_messages(stream)
-    rows = checked.select("msg_id", "exchange", "routing_key", "published_at", "body", "error",
-                          "vetor")
+    checked = msg.check_messages(stream).withColumn("body", F.when(F.col("error").isNotNull(), F.col("body")))
+    rows = report_extremes(checked, "exchange", "routing_key", "published_at", "body")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_epoch(report_extremes(batch), f"{run}/consumed", batch_id)
-        sinks.write_epoch(batch.where(F.col("error").isNotNull()).select(*QUARANTINE.names),
-                          f"{run}/quarantine", batch_id)
+        sinks.write_epoch(batch, f"{run}/consumed", batch_id)
+        done = sinks.read_epoch(spark, f"{run}/consumed", batch_id, batch.schema)
+        sinks.write_epoch(done.where("error IS NOT NULL").select(*QUARANTINE.names), f"{run}/quarantine", batch_id)
 
     run_available(rows, f"{run}/checkpoint", "append", on_batch)
     return sinks.all_rows(spark, f"{run}/consumed", CONSUMED)

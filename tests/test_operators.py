@@ -1,6 +1,7 @@
 """Operators on small hand-built inputs, including awkward rows."""
 
 import datetime as dt
+import json
 import math
 import struct
 
@@ -175,6 +176,10 @@ def test_patch_vetor(spark, op, index, expected):
     body = checked.select(msg.patch_vetor(F.col("_text"), F.col("_view"), F.col("_vetor"),
                                           op, index, "9").alias("b")).first().b
     assert plain_json(body) == {"x": 1, "vetor": expected, "tamanho": 2}
+    bodies = ['{"x":null, "VETOR" : [1, 2], "tamanho":2}', '{"x":null,"vetor":[1,2],"tamanho":2,"x":3}', '{"vetor":1}', None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "msg_id long, body string")
+    got = {r.msg_id: json.loads(r.body) for r in msg.patch_vectors(df, op, index, "9").collect()}
+    assert got == {0: {"x": None, "VETOR": expected, "tamanho": 2}, 1: {"x": 3, "vetor": expected, "tamanho": 2}}
 
 
 def test_patch_vetor_on_empty_array(spark):
