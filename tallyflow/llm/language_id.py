@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = 5
@@ -213,16 +213,18 @@ def train_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels
     """Fit one model per value of ``lang`` on at most ``sample`` documents each, drawn by hash of the doc_id.
 
     labelled: doc_id, text and lang; rows with a null lang or doc_id are
-    ignored. The draw reads no texts, so that just the drawn ones travel.
+    ignored, and of rows that share both, one text counts. The draw covers all
+    languages at once and reads no texts, so that just the drawn ones travel.
     """
     known = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL")
-    languages = [r.lang for r in known.select("lang").distinct().orderBy("lang").collect()]
-    texts: dict[str, list[str]] = {lang: [] for lang in languages}
-    for lang in languages:
-        own = known.where(F.col("lang") == lang)
-        drawn = own.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-        rows = own.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").limit(2 * sample).collect()
-        texts[lang] = [r.text for r in sorted(rows, key=lambda r: (r.doc_id, r.text or ""))]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    drawn = (known.select("lang", "doc_id").distinct().withColumn("_place", place)
+             .where(F.col("_place") <= sample).drop("_place"))
+    rows = (known.select("lang", "doc_id", "text").join(drawn, ["lang", "doc_id"])
+            .groupBy("lang", "doc_id").agg(F.min("text").alias("text")).collect())
+    texts: dict[str, list[str]] = {}
+    for row in sorted(rows, key=lambda r: (r.lang, r.doc_id)):
+        texts.setdefault(row.lang, []).append(row.text)
     return LanguageModels(texts)
 
 

@@ -25,8 +25,8 @@ from tallyflow.llm.stored import stored
 WORDS, MAX_BITS = 4, 4
 HASH_SEED = 42
 FAN_OUT = 8
-#: Rows of one bucket that are compared side by side without building an index.
-SMALL_BUCKET = 48
+#: Pairs that one step of the search may have to look at.
+PAIRS_AT_ONCE = 2_000_000
 #: Rows of one bucket above which components are grown one at a time.
 DENSE_BUCKET = 8192
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -60,33 +60,54 @@ def with_fingerprint(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return docs.withColumn("fingerprint", prints(F.col("text")))
 
 
+def _spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of each range (first, count), and which range each is from."""
+    owner = np.repeat(np.arange(len(count)), count)
+    return np.arange(len(owner)) + np.repeat(first - (np.cumsum(count) - count), count), owner
+
+
 class GrayIndex:
-    """Fingerprints in Gray order under nodes that hold the bits their members share."""
+    """Fingerprints of one or more buckets, in Gray order under nodes that hold the bits their members share.
+
+    sizes: rows of each bucket, in order; all rows are one bucket by default.
+    """
 
-    def __init__(self, prints: np.ndarray):
+    def __init__(self, prints: np.ndarray, sizes: np.ndarray | None = None):
+        size = np.array([len(prints)]) if sizes is None else sizes
+        first = np.cumsum(size) - size
         ones, any_one = prints, prints
         levels = [(prints, np.full(len(prints), ALL))]
-        while len(levels[-1][0]) > FAN_OUT:
-            starts = np.arange(0, len(ones), FAN_OUT)
-            ones, any_one = np.bitwise_and.reduceat(ones, starts), np.bitwise_or.reduceat(any_one, starts)
+        children = []                                   # of each node: first one and how many
+        while size.max(initial=0) > FAN_OUT:
+            nodes = -(-size // FAN_OUT)
+            _, bucket = _spread(first, nodes)
+            begin = first[bucket] + FAN_OUT * (np.arange(len(bucket)) - np.repeat(np.cumsum(nodes) - nodes, nodes))
+            children.append((begin, np.minimum(FAN_OUT, (first + size)[bucket] - begin)))
+            ones, any_one = np.bitwise_and.reduceat(ones, begin), np.bitwise_or.reduceat(any_one, begin)
             levels.append((ones, ~(ones ^ any_one)))
+            size, first = nodes, np.cumsum(nodes) - nodes
+        #: The top nodes of each bucket: first one and how many.
+        self.roots = first, size
+        self.children = children[::-1]
         #: From the top down: bit pattern and the bits that a node settles and its parent does not.
         self.levels = []
-        for (pattern, shared), above in zip(levels[::-1], [None, *levels[:0:-1]]):
-            settled = 0 if above is None else above[1][np.arange(len(pattern)) // FAN_OUT]
-            self.levels.append((pattern, shared & ~np.uint64(settled)))
-
-    def search(self, queries: np.ndarray, most: int, alive: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, member) that differ in at most ``most`` bits."""
-        top = len(self.levels[0][0])
-        query, node = np.repeat(np.arange(len(queries)), top), np.tile(np.arange(top), len(queries))
+        above = None
+        for depth, (pattern, shared) in enumerate(levels[::-1]):
+            settled = np.uint64(0) if above is None else np.repeat(above, self.children[depth - 1][1])
+            self.levels.append((pattern, shared & ~settled))
+            above = shared
+
+    def search(self, queries: np.ndarray, most: int, alive: np.ndarray | None = None,
+               bucket: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (query, member of its bucket) that differ in at most ``most`` bits."""
+        own = np.zeros(len(queries), np.int64) if bucket is None else bucket
+        node, query = _spread(self.roots[0][own], self.roots[1][own])
         apart = np.zeros(len(query), np.int16)
         for depth, (pattern, settles) in enumerate(self.levels):
             if depth:
-                query, apart = np.repeat(query, FAN_OUT), np.repeat(apart, FAN_OUT)
-                node = (node[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
-                there = node < len(pattern)
-                query, node, apart = query[there], node[there], apart[there]
+                begin, count = self.children[depth - 1]
+                node, parent = _spread(begin[node], count[node])
+                query, apart = query[parent], apart[parent]
             if alive is not None and depth == len(self.levels) - 1:
                 live = alive[node]
                 query, node, apart = query[live], node[live], apart[live]
@@ -107,18 +128,20 @@ def _unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             label[:] = label[label]
 
 
-def _link_bucket(prints: np.ndarray, label: np.ndarray, most: int) -> None:
-    """Unite the labels of all rows of one bucket that are near each other."""
-    index = GrayIndex(prints)
-    rows = np.arange(len(prints))
-    if len(prints) <= DENSE_BUCKET:
-        for at in range(0, len(prints), 256):
-            query, found = index.search(prints[at:at + 256], most)
-            _unite(label, rows[at + query], found)
-        return
-    # In a dense bucket, a row that was reached leaves the index, so each is reached once.
-    alive = np.ones(len(prints), bool)
-    for seed in rows:
+def _link_buckets(prints: np.ndarray, sizes: np.ndarray, label: np.ndarray, most: int) -> None:
+    """Unite the labels of all rows that are near each other, in many buckets at once."""
+    index, bucket = GrayIndex(prints, sizes), np.repeat(np.arange(len(sizes)), sizes)
+    step = np.cumsum(sizes[bucket]) // PAIRS_AT_ONCE
+    cuts = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
+    for a, b in zip(cuts, cuts[1:]):
+        query, found = index.search(prints[a:b], most, bucket=bucket[a:b])
+        _unite(label, a + query, found)
+
+
+def _link_dense_bucket(prints: np.ndarray, label: np.ndarray, most: int) -> None:
+    """The same for one large bucket: a row that was reached leaves the index, so each is reached once."""
+    index, alive = GrayIndex(prints), np.ones(len(prints), bool)
+    for seed in range(len(prints)):
         if not alive[seed]:
             continue
         alive[seed] = False
@@ -139,18 +162,15 @@ def near_links(keys: np.ndarray, prints: np.ndarray, most: int) -> tuple[np.ndar
     label = np.arange(len(prints))
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff(np.concatenate([starts, [len(keys)]]))
-    rest = np.repeat(starts + sizes, sizes) - np.arange(len(keys)) - 1      # rows that follow in the bucket
-    rest[np.repeat(sizes > SMALL_BUCKET, sizes)] = 0
-    row = np.flatnonzero(rest)
-    for ahead in range(1, SMALL_BUCKET):
-        row = row[rest[row] >= ahead]
-        if not row.size:
-            break
-        near = row[np.bitwise_count(prints[row] ^ prints[row + ahead]) <= most]
-        _unite(label, near, near + ahead)
-    for a, n in zip(starts[sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
+    usual = sizes <= DENSE_BUCKET
+    rows = np.flatnonzero(np.repeat(usual, sizes))
+    if rows.size:
+        own = np.arange(len(rows))
+        _link_buckets(prints[rows], sizes[usual], own, most)
+        label[rows] = rows[own]
+    for a, n in zip(starts[~usual], sizes[~usual]):
         own = np.arange(n)
-        _link_bucket(prints[a:a + n], own, most)
+        _link_dense_bucket(prints[a:a + n], own, most)
         label[a:a + n] = a + own
     linked = np.flatnonzero(label != np.arange(len(label)))
     return prints[linked], prints[label[linked]]

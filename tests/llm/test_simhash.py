@@ -66,19 +66,43 @@ def test_links_connect_what_all_pairs_connect(spark):
     assert got == want
 
 
-def test_dense_buckets_give_the_same_links(monkeypatch):
+def test_buckets_of_any_size_give_the_links_of_all_pairs(monkeypatch):
     rng = random.Random(3)
-    prints = np.array(scattered(rng, 40, 30, 8), np.uint64)
-
-    def groups():
-        label = np.arange(len(prints))
-        simhash._link_bucket(prints, label, 4)
-        return [label.tolist().index(x) for x in label]
-    plain = groups()
-    monkeypatch.setattr(simhash, "DENSE_BUCKET", 10)
-    assert groups() == plain
-    want = plain_groups([(i, int(p)) for i, p in enumerate(prints)], 4)
-    assert [min(i for i, y in enumerate(plain) if y == x) for x in plain] == want
+    buckets = [scattered(rng, centres, near, 8) for centres, near in [(40, 30), (1, 0), (1, 5), (3, 3), (1, 300), (2, 0)]]
+    gray = lambda p: sum((p >> i).bit_count() % 2 << i for i in range(64))
+    buckets = [sorted(b, key=gray) for b in buckets]
+    prints = np.array([p for b in buckets for p in b], np.uint64)
+    keys = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
+    want, first = [], 0
+    for b in buckets:
+        want += plain_groups([(first + i, p) for i, p in enumerate(b)], 4)
+        first += len(b)
+    want = {(int(prints[i]), int(prints[low])) for i, low in enumerate(want) if i != low}
+    for dense, at_once in [(8192, 2_000_000), (8192, 500), (10, 2_000_000)]:
+        monkeypatch.setattr(simhash, "DENSE_BUCKET", dense)
+        monkeypatch.setattr(simhash, "PAIRS_AT_ONCE", at_once)
+        assert {(int(a), int(b)) for a, b in zip(*simhash.near_links(keys, prints, 4))} == want
+
+
+def test_the_index_leaves_whole_runs_out():
+    # 65,536 random fingerprints: a node of the lowest level settles about 13 bits, and few agree on 9 of them.
+    prints = np.unique(np.random.default_rng(4).integers(0, 2 ** 64, 65_536, np.uint64))
+    rank = prints.copy()
+    for shift in (1, 2, 4, 8, 16, 32):
+        rank ^= rank >> np.uint64(shift)
+    prints = prints[np.argsort(rank)]
+    looked_at = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, at):
+            looked_at.append(np.size(at))
+            return super().__getitem__(at)
+    index = simhash.GrayIndex(prints)
+    index.levels = [(pattern.view(Counted), settles) for pattern, settles in index.levels]
+    query, found = index.search(prints[:50], 4)
+    near = np.bitwise_count(prints[:50, None] ^ prints[None, :]) <= 4
+    assert sorted(zip(query.tolist(), found.tolist())) == [tuple(p) for p in np.argwhere(near).tolist()]
+    assert looked_at[-1] < 50 * len(prints) / 4
 
 
 def test_groups_of_documents(spark):
