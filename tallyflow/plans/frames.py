@@ -14,6 +14,7 @@ from tallyflow.functions.common import positive_zero
 from tallyflow.functions.frames import decode_float32_le, frame_error
 from tallyflow.operators import extremes as ex
 from tallyflow.operators.messages import chunk_vector, vector_body
+from tallyflow.session import stored
 from tallyflow.sources.tables import read_table
 
 FRAMES = "vector_frames"
@@ -168,33 +169,34 @@ def speedup_by_worker_count(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("frames"), F.count("at").alias("solved"), F.avg(seconds).alias("avg_seconds")))
 
 
-def frame_extremes_service(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
+def frame_extremes_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good frame's n, min and max with the running extremes over all
     good frames so far, ordered by sent_at then frame_id (batch form)."""
-    per_frame = frame_truth(spark, data_dir, "sent_at")
-    return running_over_frames(per_frame, bucket)
+    return running_over_frames(frame_truth(spark, data_dir, "sent_at"))
 
 
-def running_over_frames(per_frame: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def running_over_frames(per_frame: DataFrame) -> DataFrame:
     """run_min/run_max of per-frame extremes in (sent_at, frame_id) order.
 
-    Frames are cut into time buckets: per-bucket extremes are accumulated over
-    earlier buckets (a table of one row per bucket) and a window inside each
-    bucket finishes the running value, so no single task sorts all frames.
+    Frames are dealt to ranges of about equal row counts, however unevenly
+    they were sent. Each range's extremes are accumulated over the ranges
+    before it (a table of one row per range), and a window inside each range
+    finishes the running value, so no single task sorts all frames. The dealt
+    rows are stored first: ranges are drawn from a sample, and all later steps
+    must see the same ones.
     """
-    b = per_frame.withColumn("_bucket", F.window("sent_at", bucket)["start"])
-    buckets = b.groupBy("_bucket").agg(F.min("min_value").alias("_bmin"),
-                                       F.max("max_value").alias("_bmax"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = buckets.select("_bucket", F.min("_bmin").over(before).alias("_pmin"),
-                            F.max("_bmax").over(before).alias("_pmax"))
-    inside = (Window.partitionBy("_bucket").orderBy("sent_at", "frame_id")
+    dealt = stored(per_frame.select("frame_id", "sent_at", F.col("n").cast("int").alias("n"), "min_value", "max_value")
+                   .repartitionByRange("sent_at", "frame_id").withColumn("_range", F.spark_partition_id()),
+                   "frames-by-time")
+    ranges = dealt.groupBy("_range").agg(F.min("min_value").alias("_low"), F.max("max_value").alias("_high"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = ranges.select("_range", F.min("_low").over(before).alias("_low"), F.max("_high").over(before).alias("_high"))
+    inside = (Window.partitionBy("_range").orderBy("sent_at", "frame_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = b.join(prefix, "_bucket")
-    return joined.select(
-        "frame_id", F.col("n").cast("int").alias("n"), "min_value", "max_value",
-        positive_zero(F.least(F.min("min_value").over(inside), F.col("_pmin"))).alias("run_min"),
-        positive_zero(F.greatest(F.max("max_value").over(inside), F.col("_pmax"))).alias("run_max"))
+    return dealt.join(prefix, "_range").select(
+        "frame_id", "n", "min_value", "max_value",
+        positive_zero(F.least(F.min("min_value").over(inside), F.col("_low"))).alias("run_min"),
+        positive_zero(F.greatest(F.max("max_value").over(inside), F.col("_high"))).alias("run_max"))
 
 
 # Reference SQL (DuckDB dialect) for the frame checks that need no decoding.

@@ -432,8 +432,7 @@ CHECKED_FRAMES = T.StructType([T.StructField("frame_id", T.LongType()),
 
 
 def frame_extremes_service(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                           max_files_per_trigger: int | None = None,
-                           bucket: str = "1 hour") -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode frames as they arrive: per good frame its extremes and the
     running extremes over all good frames up to it. Each micro-batch decodes
     its frames once and appends one small row per frame, with the reason for
@@ -447,4 +446,4 @@ def frame_extremes_service(spark: SparkSession, data_dir: str, run_dir: str | No
         F.col("error").alias("reason"), F.octet_length("content").alias("byte_len"))
     run_available(checked, f"{run}/checkpoint", "append", _epoch_sink(f"{run}/frames"))
     good = sinks.all_rows(spark, f"{run}/frames", CHECKED_FRAMES).where("reason IS NULL")
-    return running_over_frames(good, bucket)
+    return running_over_frames(good)

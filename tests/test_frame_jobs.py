@@ -1,5 +1,6 @@
 """Float frame and worker reply jobs, against the brute-force versions."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -88,3 +89,17 @@ def test_vectors_through_the_exchange(spark, data_dir, tmp_path):
 def test_overdue_frames(spark, data_dir):
     assert as_set(overdue_frames(spark, data_dir, timeout="6 hours")) == brute.overdue(data_dir, 6)
     assert as_set(overdue_frames(spark, data_dir, timeout="1 hour")) == brute.overdue(data_dir, 1)
+
+
+def test_frames_sent_in_one_burst_are_spread(spark):
+    # Made-up extremes; all frames but two carry one time stamp.
+    at = dt.datetime(2026, 3, 2)
+    rows = [(i, at, 1, float(-i % 97), float(i * 7 % 101)) for i in range(2000)]
+    rows += [(2000, at - dt.timedelta(days=1), 0, None, None), (2001, at + dt.timedelta(days=1), 1, -5.0, 500.0)]
+    df = spark.createDataFrame(rows, "frame_id long, sent_at timestamp, n int, min_value float, max_value float")
+    got = {r.frame_id: (r.run_min, r.run_max) for r in frames.running_over_frames(df.repartition(4)).collect()}
+    low = high = None
+    for frame_id, _, _, least, most in sorted(rows, key=lambda r: (r[1], r[0])):
+        if least is not None:
+            low, high = min(least, low if low is not None else least), max(most, high if high is not None else most)
+        assert got[frame_id] == (low, high)
