@@ -4,11 +4,13 @@ import datetime as dt
 import json
 import math
 import struct
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.functions.frames import decode_float32_le, frame_error
+from tallyflow.functions.frames import _decode_le_float32, decode_float32_le, frame_error
 from tallyflow.functions.numbers import has_number, parse_number
 from tallyflow.operators import documents as doc
 from tallyflow.operators import extremes as ex
@@ -284,6 +286,16 @@ def test_float_frames(spark):
     assert got[5] == (None, [])
 
 
+def test_float_frames_of_a_batch_are_copied_only_once():
+    content = pa.array([struct.pack("<f", i) * (i % 1000) for i in range(10_000)] + [None, b"cut"])
+    tracemalloc.start()
+    vectors = _decode_le_float32.func(content)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 1.5 * content.nbytes
+    assert vectors[-3:].to_pylist() == [[9999.0] * 999, None, None] and vectors[0].as_py() == []
+
+
 def test_float_frames_keep_special_values(spark):
     content = struct.pack("<4f", NAN, -0.0, math.inf, 1.5)
     df = spark.createDataFrame([(content,)], "content binary")
