@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import bisect
 import json
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,16 +92,32 @@ def _layout(fragments: list, vector: str, length: str) -> dict:
     return {"start": place(start), "stop": place(end - 1), "told": found[length][2], "firsts": firsts}
 
 
-def _elements(content: bytes, state: int, depth: int, first: int, last: int) -> dict:
-    """Elements that lie whole between bytes ``first`` and ``last``, and the pieces of others at both ends."""
+def _borders(content: bytes, state: int, depth: int, first: int, last: int) -> np.ndarray:
+    """Where the commas between elements are, from byte ``first`` up to ``last``."""
     text, deep, _ = _marks(content, state)
     commas = np.flatnonzero((text == ord(",")) & (deep + depth == 2))
-    commas = commas[(commas >= first) & (commas < last)]
+    return commas[(commas >= first) & (commas < last)]
+
+
+def _ends(content: bytes, state: int, depth: int, first: int, last: int) -> dict:
+    """The pieces of elements at both ends of a fragment, and the number of whole elements between them."""
+    commas = _borders(content, state, depth, first, last)
     if not len(commas):
-        return {"head": content[first:last].decode("latin-1"), "whole": [], "tail": None}
-    whole = json.loads(b"[" + content[commas[0] + 1:commas[-1]] + b"]") if len(commas) > 1 else []
-    return {"head": content[first:commas[0]].decode("latin-1"), "tail": content[commas[-1] + 1:last].decode("latin-1"),
-            "whole": [float(x) if type(x) in (int, float) else None for x in whole]}
+        return {"head": content[first:last].decode("latin-1"), "whole": 0, "tail": None}
+    return {"head": content[first:commas[0]].decode("latin-1"), "whole": len(commas) - 1,
+            "tail": content[commas[-1] + 1:last].decode("latin-1")}
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """idx and value of the elements that lie whole in a fragment; only one fragment's are held at a time."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            idx, content, *where = (x.as_py() for x in row)
+            commas = _borders(content, *where)
+            if len(commas) > 1:
+                whole = json.loads(b"[" + content[commas[0] + 1:commas[-1]] + b"]")
+                values = pa.array([float(x) if type(x) in (int, float) else None for x in whole], pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(whole)) + idx + 1), values], ["idx", "value"])
 
 
 def unpack_huge_vector(fragments: DataFrame, vector: str = "vetor", length: str = "tamanho") -> DataFrame:
@@ -107,22 +125,26 @@ def unpack_huge_vector(fragments: DataFrame, vector: str = "vetor", length: str
 
     fragments: fragment (long, their order) and content (bytes). Returns idx
     (from 0) and value: a float32, null for an element that is no number. A
-    task holds one fragment at a time. One row holds a few numbers per
-    fragment and the text outside of arrays. Raises ValueError if the array
-    does not have ``length`` elements.
+    task holds a batch of fragments and the elements of one. One row holds a
+    few numbers per fragment and the text outside of arrays. Raises ValueError
+    if the array does not have ``length`` elements.
     """
     def call(function, returns: str, *columns: str) -> Column:
         return F.udf(function, returns, useArrow=True)(*columns)
 
+    def of_fragment(function, returns: str, *columns: str) -> Column:
+        # Spark sends 100 rows at a time here; an Arrow batch holds far more fragments.
+        return F.udf(function, returns, useArrow=False)(*columns)
+
     def in_order(df: DataFrame, column: str) -> DataFrame:
         return df.agg(F.sort_array(F.collect_list(F.struct("fragment", column))).alias("fragments"))
 
     parts = fragments.select("fragment", "content").where(F.octet_length("content") > 0)
-    effects = parts.select("fragment", call(_effects, "array<struct<state int, deeper long>>", "content").alias("effects"))
+    effects = parts.select("fragment", of_fragment(_effects, "array<struct<state int, deeper long>>", "content").alias("effects"))
     starts = in_order(effects, "effects").select(F.inline(call(
         _starts, "array<struct<fragment long, state int, depth long>>", "fragments")))
     known = parts.join(stored(starts, "fragment-states"), "fragment")
-    outlines = known.select("fragment", call(
+    outlines = known.select("fragment", of_fragment(
         _outline, "struct<commas long, runs array<struct<at long, commas long, text string>>>",
         "content", "state", "depth").alias("outline"))
     place = "struct<fragment long, at long, commas long>"
@@ -142,13 +164,12 @@ def unpack_huge_vector(fragments: DataFrame, vector: str = "vetor", length: str
     last = F.when(F.col("fragment") == stop.fragment, stop.at).otherwise(F.octet_length("content"))
     # Commas of arrays before this one, in the first fragment, come before its start.
     idx = F.greatest(F.col("commas") - start.commas, F.lit(0))
-    read = within.withColumn("first", first).withColumn("last", last).select(
-        "fragment", idx.alias("idx"), call(_elements, "struct<head string, whole array<double>, tail string>",
-                                           "content", "state", "depth", "first", "last").alias("read"))
-    whole = read.select((F.col("idx") + 1).alias("idx"), F.posexplode("read.whole").alias("pos", "value")).select(
-        (F.col("idx") + F.col("pos")).alias("idx"), "value")
-    ends = read.select("fragment", "idx", F.col("read.head").alias("text")).unionByName(read.where("read.tail IS NOT NULL").select(
-        "fragment", (F.col("idx") + F.size("read.whole") + 1).alias("idx"), F.col("read.tail").alias("text")))
+    read = within.select("fragment", idx.alias("idx"), "content", "state", "depth", first.alias("first"), last.alias("last"))
+    whole = read.drop("fragment").mapInArrow(_elements, "idx long, value double")
+    cuts = read.select("fragment", "idx", of_fragment(_ends, "struct<head string, whole long, tail string>",
+                                                      "content", "state", "depth", "first", "last").alias("read"))
+    ends = cuts.select("fragment", "idx", F.col("read.head").alias("text")).unionByName(cuts.where("read.tail IS NOT NULL").select(
+        "fragment", (F.col("idx") + F.col("read.whole") + 1).alias("idx"), F.col("read.tail").alias("text")))
     text = F.trim(F.array_join(F.sort_array(F.collect_list(F.struct("fragment", "text")))["text"], ""))
     cut = ends.groupBy("idx").agg(text.alias("text")).where("text <> ''").select("idx", F.col("text").try_cast("double").alias("value"))
     return whole.unionByName(cut).select("idx", positive_zero(F.col("value").cast("float")).alias("value"))

@@ -4,10 +4,11 @@ import json
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyflow.operators.byte_streams import fixed_blocks, stream_frames
-from tallyflow.operators.huge_vectors import unpack_huge_vector
+from tallyflow.operators.huge_vectors import _elements, unpack_huge_vector
 
 
 def cut(data, size):
@@ -44,6 +45,14 @@ def test_huge_vector_cut_at_every_place(spark, message):
         assert sorted(unpack_huge_vector(fragments).collect()) == list(enumerate(want))
 
 
+def test_huge_vector_leaves_the_worker_fragment_by_fragment():
+    # Made-up fragments of one message for the test: each holds two whole elements between cut ones.
+    columns = {"idx": [0, 3], "content": [b"1,2,3,4", b"5,6,null,7"], "state": [0, 0], "depth": [2, 2], "first": [0, 0], "last": [7, 10]}
+    out = _elements(iter([pa.RecordBatch.from_pydict(columns)]))
+    assert next(out).to_pydict() == {"idx": [1, 2], "value": [2.0, 3.0]}
+    assert next(out).to_pydict() == {"idx": [4, 5], "value": [6.0, None]}
+
+
 def test_huge_vector_of_the_wrong_length(spark):
     fragments = spark.createDataFrame([(0, b'{"vetor":[1,2],"tamanho":3}')], "fragment long, content binary")
     with pytest.raises(ValueError, match="has 2 elements"):
